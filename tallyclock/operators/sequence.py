@@ -32,27 +32,32 @@ def link_neighbours(
     df: DataFrame,
     carry: Sequence[str],
     key: str = "entity_id",
-    ts: str = "ts",
-    tiebreak: str = "seq",
+    order: Sequence[str] = ("ts", "seq"),
+    chunk: Column | None = None,
     chunk_us: int = DEFAULT_CHUNK_US,
     drop_copies: bool = False,
     positions: bool = False,
+    identity: str = "seq",
 ) -> DataFrame:
-    """Adds ``prev`` and ``next``: structs ``(ts, tiebreak, *carry)`` of the rows before and after.
+    """Adds ``prev`` and ``next``: structs ``(*order, *carry)`` of the rows before and after.
 
-    Rows are ordered by ``(ts, tiebreak)`` within ``key``.  ``prev`` is null on
-    an entity's first row and ``next`` on its last.  With ``drop_copies`` rows
-    repeating the previous row's ``(key, tiebreak)`` are removed first.  With
-    ``positions`` a dense 1-based ``position`` is added too.
+    Rows are ordered by ``order`` within ``key``; the first order column must
+    not decrease from one chunk to the next.  ``chunk`` defaults to fixed
+    time chunks of the first order column.  ``prev`` is null on a key's first
+    row and ``next`` on its last.  With ``drop_copies`` rows repeating the
+    previous row's ``identity`` are removed first.  With ``positions`` a dense
+    1-based ``position`` is added too.
     """
-    fields = [ts, tiebreak, *carry]
+    fields = list(dict.fromkeys([*order, identity, *carry]))
     rec = F.struct(*[F.col(c) for c in fields])
-    base = df.withColumn(CHUNK, chunk_of(F.col(ts), chunk_us))
+    if chunk is None:
+        chunk = chunk_of(F.col(order[0]), chunk_us)
+    base = df.withColumn(CHUNK, chunk)
     chunked = base
-    w = Window.partitionBy(key, CHUNK).orderBy(ts, tiebreak)
+    w = Window.partitionBy(key, CHUNK).orderBy(*order)
     if drop_copies:
         chunked = (
-            chunked.withColumn("_same", F.lag(F.col(tiebreak)).over(w) == F.col(tiebreak))
+            chunked.withColumn("_same", F.lag(F.col(identity)).over(w) == F.col(identity))
             .filter(~F.coalesce(F.col("_same"), F.lit(False)))
             .drop("_same")
         )
@@ -90,6 +95,31 @@ def link_neighbours(
     return out.drop("_prev", "_next", "_carry_prev", "_carry_next", "_pos", "_offset", CHUNK)
 
 
+def seq_chunk(col: str = "seq", width: int = 65_536) -> Column:
+    """Chunks of consecutive sequence numbers, for orders by arrival rather than time."""
+    c = F.col(col)
+    return F.call_function("div", c - F.pmod(c, F.lit(width)), F.lit(width))
+
+
+def max_before(df: DataFrame, value: str, key: str, order: str, chunk: Column, out: str) -> DataFrame:
+    """Adds ``out``: the largest ``value`` over the key's rows strictly earlier in ``order``.
+
+    Runs per (key, chunk) and carries each chunk's maximum forward through a
+    small per-chunk summary.
+    """
+    chunked = df.withColumn(CHUNK, chunk)
+    w = Window.partitionBy(key, CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = chunked.withColumn("_inner", F.max(value).over(w))
+    maxes = chunked.groupBy(key, CHUNK).agg(F.max(value).alias("_chunk_max"))
+    ws = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxes.select(key, CHUNK, F.max("_chunk_max").over(ws).alias("_carry"))
+    return (
+        inner.join(carried, [key, CHUNK], "inner")
+        .withColumn(out, F.greatest("_inner", "_carry"))
+        .drop("_inner", "_carry", CHUNK)
+    )
+
+
 def running_total(
     df: DataFrame,
     value: str,
