@@ -84,11 +84,23 @@ def weekly_report(
     Without ``spill_over`` only shifts ending in the month count, so edge weeks
     are partial.  With it, whole weeks that touch the month are kept.
     """
+    return weekly_buckets(spark, root, as_of, month, tz, spill_over).select(*WEEKLY_COLUMNS)
+
+
+def weekly_buckets(
+    spark: SparkSession,
+    root: str,
+    as_of: str = DEFAULT_AS_OF,
+    month: str = "current",
+    tz: str | None = None,
+    spill_over: bool = False,
+) -> DataFrame:
+    """The weekly report with each entity's reporting zone ``tz`` kept alongside."""
     local = inputs.local_shifts(spark, root, tz)
     if spill_over:
         weekly = totals.weekly_totals(local, keep=("tz",))
-        return totals.filter_spill_over(weekly, month, as_of).select(*WEEKLY_COLUMNS)
-    return totals.weekly_totals(totals.filter_month(local, month, as_of)).select(*WEEKLY_COLUMNS)
+        return totals.filter_spill_over(weekly, month, as_of)
+    return totals.weekly_totals(totals.filter_month(local, month, as_of), keep=("tz",))
 
 
 def weekly_report_spill_over(
