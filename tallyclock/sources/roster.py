@@ -47,16 +47,22 @@ def entity_sites(roster: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def join_per_entity(big: DataFrame, per_entity: DataFrame, how: str = "left") -> DataFrame:
-    """Join a per-entity table onto a large table by ``entity_id``.
+def join_bounded(
+    big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Join a table whose size tracks keys (entities, files) onto a large table.
 
-    The per-entity side is broadcast when its row count is at most
-    :data:`BROADCAST_MAX_ROWS`; beyond that both sides shuffle and adaptive
-    execution splits any hot entity's partition.
+    The small side is broadcast when its row count is at most ``max_rows``;
+    beyond that both sides shuffle and adaptive execution splits hot keys.
     """
-    if per_entity.count() <= BROADCAST_MAX_ROWS:
-        per_entity = F.broadcast(per_entity)
-    return big.join(per_entity, "entity_id", how)
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
+
+
+def join_per_entity(big: DataFrame, per_entity: DataFrame, how: str = "left") -> DataFrame:
+    """Join a per-entity table onto a large table by ``entity_id`` (see :func:`join_bounded`)."""
+    return join_bounded(big, per_entity, "entity_id", how)
 
 
 def with_zone(df: DataFrame, zones: DataFrame, tz: str | None = None) -> DataFrame:
