@@ -46,3 +46,9 @@ def shifts(spark: SparkSession, root: str) -> DataFrame:
 def local_shifts(spark: SparkSession, root: str, tz: str | None = None) -> DataFrame:
     """Shifts with ``tz``, local ``end_date`` and ``week_of``."""
     return totals.localize_shifts(roster.with_zone(shifts(spark, root), zones(spark, root), tz))
+
+
+def weekly_all_from(valid: DataFrame, zoned: DataFrame) -> DataFrame:
+    """Weekly totals over all history for the given valid punch rows, in each entity's zone."""
+    shifts_df = shift_ops.shift_table(shift_ops.linked_punches(valid))
+    return totals.weekly_totals(totals.localize_shifts(roster.with_zone(shifts_df, zoned)))
