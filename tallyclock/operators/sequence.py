@@ -67,9 +67,9 @@ def link_neighbours(
         summary_src = linked
         aggs = [F.count(F.lit(1)).alias("_rows")]
     else:
-        # Copies do not change a chunk's first and last row, so the summary can
-        # combine map-side from the raw rows and shuffle only one row per chunk.
-        summary_src = base
+        # The summary reads the rows after the exchange, which Spark reuses, so
+        # the scan and its parsing run once.
+        summary_src = chunked
         aggs = []
     summary = summary_src.groupBy(key, CHUNK).agg(
         F.min(rec).alias("_first"), F.max(rec).alias("_last"), *aggs
