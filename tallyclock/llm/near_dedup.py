@@ -5,8 +5,8 @@ threshold.  N-grams are ordered by hash, everywhere alike.
 
 1. The order is cut into so many ranges that two similar sets must agree
    completely in one of them.  Sets with an equal range are candidates, and
-   candidates of candidates form a block.  Blocks are nearly free of chance
-   meetings, since a range holds several n-grams.
+   candidates of candidates form a block.  Similar sets share a block in any
+   order, so blocks that grew large by chance are cut again in other orders.
 2. Each block's sets go into a prefix tree in that order.  A search walks it once
    for all sets that begin alike, carrying the overlap so far, and leaves a
    subtree when the remaining lengths cannot reach the threshold, or when all its
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclock.llm.components import components
@@ -37,12 +37,17 @@ from tallyclock.llm.words import mix, run_hashes, run_starts, slices, split_word
 from tallyclock.tables import read_table
 
 BLOCK = 512
+# A large block is a true group once cutting it again leaves more than this share of it.
+STEADY = 0.9
 # Sizes from each of these up to the next share one number of ranges.
 SIZE_STEPS = np.unique(np.round(1.5 ** np.arange(0, 60)).astype(np.int64))
 
 
-def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-gram hashes of each text in ascending order, and where each text's begin."""
+def ngram_sets(texts: pa.Array, n: int, order_by: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-gram hashes of each text in ascending order, and where each text's begin.
+
+    Each number ``order_by`` gives another hash and thus another order.
+    """
     words = split_words(pc.ascii_lower(texts))
     hashes, owner, count = words.hashes(), words.owners(), np.diff(words.starts)
     grams, texts_of = [], []
@@ -51,7 +56,7 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         if size < n:  # the whole of a short text
             at = at[count[owner[at]] == size]
         if len(at):
-            grams.append(mix(run_hashes(hashes, size)[at], np.uint64(size)))
+            grams.append(mix(run_hashes(hashes, size)[at], np.uint64(size + n * order_by)))
             texts_of.append(owner[at])
     if not grams:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
@@ -87,13 +92,13 @@ def range_hashes(grams: np.ndarray, starts: np.ndarray, step: np.ndarray, percen
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(mix(sums[edges[1:]] - sums[edges[:-1]], place.astype(np.uint64)).view(np.int64)))
 
 
-def signatures(texts: pa.Array, n: int, percent: int) -> pa.Array:
+def signatures(texts: pa.Array, n: int, percent: int, order_by: int = 0) -> pa.Array:
     """Size, set hash and range hashes of each text.
 
     A set meets larger ones in the ranges of its own size and smaller ones in
     those of the smallest size that is similar enough; ``other`` has the latter if they differ.
     """
-    grams, starts = ngram_sets(texts, n)
+    grams, starts = ngram_sets(texts, n, order_by)
     size = np.diff(starts)
     own = np.searchsorted(SIZE_STEPS, size, side="right") - 1
     least = np.searchsorted(SIZE_STEPS, -(-size * percent // 100), side="right") - 1
@@ -206,16 +211,39 @@ def block_links(n: int, percent: int):
     return links
 
 
+def sign(text: str, n: int, percent: int, order_by: int = 0) -> Column:
+    """``signatures`` of a text column."""
+
+    @F.arrow_udf("n_shingles bigint, node bigint, own array<bigint>, other array<bigint>")
+    def signed(texts: pa.Array) -> pa.Array:
+        parts = [signatures(texts.slice(a, b - a), n, percent, order_by) for a, b in slices(texts)]
+        return pa.concat_arrays(parts or [signatures(texts, n, percent, order_by)])
+
+    return signed(text)
+
+
 def blocks(signed: DataFrame) -> DataFrame:
-    """(block, node) for all nodes with a candidate; nodes of a large block appear once for each pair of its parts."""
-    ranges = signed.select("node", F.explode(F.concat("own", "other")).alias("range"))
-    shared = ranges.groupBy("range").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
-    found = components(ranges.join(shared, "range").select(F.col("node").alias("a"), F.col("least").alias("b")))
-    found = staged(found, "candidates")
-    parts = found.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    mine = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    pairs = found.join(parts, "root").select("node", "root", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return pairs.select("node", F.xxhash64("root", F.least("mine", "part"), F.greatest("mine", "part")).alias("block"))
+    """(node, block) for all rows of ``signed`` (node, block, own, other) that share a range inside their present block."""
+    ranges = signed.select("node", F.explode(F.concat("own", "other")).alias("range"), "block")
+    shared = ranges.groupBy("range", "block").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
+    found = components(ranges.join(shared, ["range", "block"]).select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return found.withColumnRenamed("root", "block")
+
+
+def settled(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Cut the large blocks of ``texts`` (node, block, text) again until only true groups are large; adds each block's ``size``."""
+    order_by, large = 0, None
+    while True:
+        sizes = staged(texts.groupBy("block").agg(F.count("*").alias("size")), "block-sizes")
+        sized = texts.join(sizes, "block")
+        left = sizes.where(F.col("size") > BLOCK).agg(F.sum("size")).first()[0] or 0
+        if not left or large and left > STEADY * large:
+            return sized
+        order_by, large = order_by + 1, left
+        again = sized.where(F.col("size") > BLOCK).select("node", "block", sign("text", n, percent, order_by).alias("s"))
+        cut = blocks(staged(again.select("node", "block", "s.own", "s.other"), "signatures"))
+        whole = sized.where(F.col("size") <= BLOCK).select("node", "block", "text")
+        texts = staged(whole.unionByName(sized.where(F.col("size") > BLOCK).drop("block", "size").join(cut, "node")), "candidates")
 
 
 def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -225,18 +253,20 @@ def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ``percent`` the least similarity.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-
-    @F.arrow_udf("n_shingles bigint, node bigint, own array<bigint>, other array<bigint>")
-    def sign(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([signatures(texts.slice(a, b - a), n, percent) for a, b in slices(texts)] or [signatures(texts, n, percent)])
-
-    signed = staged(keyed.select("doc_id", "key", sign("text").alias("s")).select("doc_id", "key", "s.*"), "signatures")
+    signed = staged(keyed.select("doc_id", "key", sign("text", n, percent).alias("s")).select("doc_id", "key", "s.*"), "signatures")
     filled = signed.where("n_shingles > 0")
-    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("first"), F.min("key").alias("key"))
-    chosen = blocks(filled).join(nodes, "node").select("block", "node", "key")
-    texts = chosen.join(keyed.select("key", "text"), "key").select("block", "node", "text")
-    links = texts.repartition("block").sortWithinPartitions("block").mapInArrow(block_links(n, percent), "a bigint, b bigint")
-    linked = components(links).join(nodes, "node")
+    nodes = staged(filled.groupBy("node").agg(F.min("doc_id").alias("first"), F.min("key").alias("key")), "nodes")
+    chosen = blocks(filled.withColumn("block", F.lit(0))).join(nodes, "node").select("node", "block", "key")
+    texts = settled(staged(chosen.join(keyed.select("key", "text"), "key").select("node", "block", "text"), "candidates"), n, percent)
+
+    # A node of a large block goes to each pair of parts that its own part is in.
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    mine = F.pmod(F.xxhash64("node"), parts).cast("int")
+    spread = texts.select("node", "text", "block", mine.alias("mine"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    pairs = spread.select("node", "text", F.xxhash64("block", F.least("mine", "part"), F.greatest("mine", "part")).alias("block"))
+    links = pairs.repartition("block").sortWithinPartitions("block").mapInArrow(block_links(n, percent), "a bigint, b bigint")
+
+    linked = staged(components(links).join(nodes, "node").select("node", "root", "first"), "linked")
     least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     merged = linked.join(least, "root").select("node", "component_id")
     groups = nodes.select("node", "first").join(merged, "node", "left").select("node", F.coalesce("component_id", "first").alias("component_id"))
