@@ -70,7 +70,9 @@ def copies(docs: DataFrame) -> DataFrame:
     )
     tested = staged(rows.withColumn("repeated", possibly_repeated(rows)), "tested")
     shared = tested.where("repeated")
-    groups = shared.groupBy("key").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("size"))
+    groups = staged(
+        shared.groupBy("key").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("size")), "groups"
+    )
     once = tested.where("not repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "key"
     )
