@@ -26,6 +26,8 @@ from tallyclock.tables import read_table
 
 UNKNOWN_LANGUAGE = "und"
 LONGEST = 40
+# Text scored at once: the more, the more often a distinct word is met again.
+WIDE = 24 << 20
 # Added to every count, so that a piece unseen in one language does not rule it out.
 SMOOTHING = 0.5
 # Probability of a character outside the vocabulary, in every language.
@@ -47,7 +49,7 @@ def letter_words(texts: pa.Array) -> Words:
 def piece_counts(pieces: Pieces, texts: pa.Array) -> np.ndarray:
     """How often each piece occurs anywhere in the words of ``texts``."""
     total = np.zeros(pieces.size)
-    for a, b in slices(texts):
+    for a, b in slices(texts, WIDE):
         words = letter_words(texts.slice(a, b - a))
         times = np.bincount(words.codes, minlength=len(words.distinct))
         for group, codes in length_groups(words.distinct):
@@ -123,7 +125,7 @@ def predict(spark: SparkSession, text: Column, pieces: Pieces, langs: list[str],
 
     @F.arrow_udf("lang string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
-        parts = [best(texts.slice(a, b - a)) for a, b in slices(texts)]
+        parts = [best(texts.slice(a, b - a)) for a, b in slices(texts, WIDE)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct({"lang": pa.string(), "score": pa.float64()}))
 
     if not langs:

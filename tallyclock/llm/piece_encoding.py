@@ -26,6 +26,8 @@ from tallyclock.tables import read_table
 
 # Score of a character spelled in bytes: below any path of pieces that covers it.
 SPELLED = -100.0
+# Text cut at once: the more, the more often a distinct word is met again.
+WIDE = 24 << 20
 
 
 def best_pieces(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,7 @@ def encode(spark: SparkSession, text: Column, model: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        parts = [encode_texts(shared.value, texts.slice(a, b - a)) for a, b in slices(texts)]
+        parts = [encode_texts(shared.value, texts.slice(a, b - a)) for a, b in slices(texts, WIDE)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encoded(text)

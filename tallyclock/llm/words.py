@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 # Odd multipliers of the 64-bit mixer.
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 # Text handled at once inside a task; keeps the working arrays of a batch small.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 6 << 20
 
 
 @dataclass
@@ -38,10 +38,10 @@ class Words:
         return known[self.codes] if len(known) else np.zeros(0, np.uint64)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``SLICE_BYTES`` of text each; a longer text has a range of its own."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``most`` bytes of text each; a longer text has a range of its own."""
     size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(size, dtype=np.int64) // most
     edges = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(texts)]]) if len(texts) else [0]
     yield from zip(edges[:-1], edges[1:])
 
