@@ -29,6 +29,8 @@ MOST_SYMBOLS_PER_WORD = 0.1
 SHORTEST_MEAN_WORD, LONGEST_MEAN_WORD = 2.0, 12.0
 REPEAT_WINDOW = 8
 WORST_HOST_RATE = 0.5
+# Documents that the prior counts for at least, however much hosts differ.
+LEAST_PRIOR = 4.0
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -113,12 +115,12 @@ def host_rates(judged: DataFrame) -> DataFrame:
     """
     hosts = judged.groupBy("host").agg(F.count("*").alias("docs"), F.sum(F.col("failed").cast("long")).alias("failures"))
     hosts = staged(hosts, "hosts")
-    whole = hosts.agg(F.sum("docs").alias("docs"), F.sum("failures").alias("failures"), F.count("*").alias("hosts")).first()
+    whole = hosts.agg(F.coalesce(F.sum("docs"), F.lit(0)).alias("docs"), F.coalesce(F.sum("failures"), F.lit(0)).alias("failures"), F.count("*").alias("hosts")).first()
     mean = (whole.failures + 0.5) / (whole.docs + 1) if whole.docs else 0.5
     spread = hosts.agg(F.sum(F.col("docs") * F.pow(F.col("failures") / F.col("docs") - mean, 2)).alias("spread")).first().spread or 0.0
     chance = mean * (1 - mean)
     between = max((spread - chance * whole.hosts) / max(whole.docs, 1), chance / 1000)
-    weight = max(chance / between - 1, 1.0)
+    weight = max(chance / between - 1, LEAST_PRIOR)
     return hosts.select("host", ((F.col("failures") + mean * weight) / (F.col("docs") + weight)).alias("host_rate"))
 
 
