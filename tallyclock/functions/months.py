@@ -16,6 +16,18 @@ MONTH_NAMES = (
     "July", "August", "September", "October", "November", "December",
 )
 RELATIVE = ("previous", "current", "next")
+SPACES = " \t\n\x0b\f\r"
+
+
+def trimmed(text: Column) -> Column:
+    """``text`` without spaces, tabs and line ends around it."""
+    return F.trim(text, F.lit(SPACES))
+
+
+def whole_number(text: Column) -> Column:
+    """A decimal integer of any length, with an optional plus sign; the largest int stands for all above it."""
+    digits = F.regexp_replace(text, r"\A\+?0*(?=[0-9])", "")
+    return F.when(text.rlike(r"\A\+?[0-9]+\z"), F.coalesce(digits.try_cast("int"), F.lit(2**31 - 1)))
 
 
 def resolve_month(selector: Column, base: Column) -> Column:
@@ -26,8 +38,8 @@ def resolve_month(selector: Column, base: Column) -> Column:
     ``invalid_number``; anything else, null and empty included, is
     ``unknown_month``.  ``all`` has no bounds and the label ``all``.
     """
-    s = F.lower(F.trim(selector))
-    as_int = F.when(s.rlike(r"\A\+?[0-9]{1,6}\z"), F.regexp_replace(s, r"\+", "").try_cast("int"))
+    s = F.lower(trimmed(selector))
+    as_int = whole_number(s)
     name_index = F.array_position(F.array(*[F.lit(m.lower()) for m in MONTH_NAMES]), s).cast("int")
     this_month = F.trunc(base, "month")
     year_start = F.trunc(base, "year")
@@ -60,7 +72,7 @@ def resolve_month(selector: Column, base: Column) -> Column:
 
 def selector_error(text: str | None) -> str | None:
     """The error a single selector gives (``invalid_number``/``unknown_month``), or None if it is valid."""
-    s = (text or "").strip().lower()
+    s = (text or "").strip(SPACES).lower()
     if s in ("all", *RELATIVE) or s in (m.lower() for m in MONTH_NAMES):
         return None
     digits = s[1:] if s.startswith("+") else s

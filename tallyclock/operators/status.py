@@ -203,7 +203,8 @@ def peak_concurrency(
     Interval starts add one and ends subtract one; deltas at one instant are
     summed first, so the count at an instant includes every punch at it.  A
     chunked running sum gives the count after each instant.  Each day's peak
-    also considers the count carried in at local midnight.
+    also considers the count carried in at local midnight, unless punches at
+    midnight itself have changed it.
     """
     site_tz = F.broadcast(sites.select("site_code", F.col("tz").alias("site_tz")))
     starts = intervals_with_site.select("site_code", F.col("start").alias("t"), F.lit(1).alias("d"))
@@ -216,6 +217,7 @@ def peak_concurrency(
     per_day = days.groupBy("site_code", "day").agg(
         F.max(F.struct(F.col("value"), (-F.unix_micros("t")).alias("neg_us"))).alias("top"),
         F.max_by("value", "t").alias("day_last"),
+        F.min("t").alias("day_first"),
     )
     grid = sites.select(
         "site_code",
@@ -229,7 +231,8 @@ def peak_concurrency(
     )
     result = carried.filter(F.col("in_range")).join(site_tz, "site_code")
     day_max = F.col("top.value")
-    carried_wins = day_max.isNull() | (F.col("carried") >= day_max)
+    unchanged = F.col("day_first") > local_midnight(F.col("day"), F.col("site_tz"))
+    carried_wins = day_max.isNull() | (unchanged & (F.col("carried") >= day_max))
     return result.select(
         "site_code",
         "day",

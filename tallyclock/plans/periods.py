@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyclock.functions.durations import idiv
 from tallyclock.functions.instants import instant
-from tallyclock.functions.months import resolve_month
+from tallyclock.functions.months import resolve_month, trimmed, whole_number
 from tallyclock.functions.zones import DEFAULT_ZONE, local_date, week_of, zone_names_frame
 from tallyclock.operators import publish, totals
 from tallyclock.plans import inputs, reports
@@ -47,9 +47,9 @@ def resolve_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def _checked_requests(spark: SparkSession, root: str) -> DataFrame:
     r = _resolved(spark, root)
-    q = F.trim(F.col("quantity"))
+    q = trimmed(F.col("quantity"))
     is_all = F.lower(q) == "all"
-    as_int = F.when(q.rlike(r"\A\+?[0-9]{1,9}\z"), F.regexp_replace(q, r"\+", "").try_cast("int"))
+    as_int = whole_number(q)
     known = read_table(spark, root, "roster").select(F.col("entity_id").alias("_known"))
     r = r.join(known, r.entity_id == known._known, "left")
     error = (

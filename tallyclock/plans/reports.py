@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclock.functions.zones import local_date, local_wall, utc_offset_minutes, week_of
+from tallyclock.operators import publish, totals
 from tallyclock.operators import shifts as shift_ops
-from tallyclock.operators import totals
 from tallyclock.plans import inputs
 from tallyclock.plans.inputs import DEFAULT_AS_OF
+from tallyclock.session import new_output_dir
 from tallyclock.sources import punch_log, roster
 
 WEEKLY_COLUMNS = ("entity_id", "week_of", "total_us", "week_end", "n_shifts", "avg_us")
@@ -146,3 +147,22 @@ def latest_periods(
     """Each entity's ``n`` latest weekly buckets over all history."""
     report = weekly_report(spark, root, as_of, "all", tz)
     return totals.latest_periods(report, n).withColumn("rank", F.col("rank").cast("int"))
+
+
+def format_report(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
+    """The weekly report as people read it: display headings, long dates, rounded or exact durations."""
+    return publish.format_weekly(weekly_report(spark, root), exact)
+
+
+def format_report_exact(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report for people, with unrounded durations."""
+    return format_report(spark, root, exact=True)
+
+
+def export_report(spark: SparkSession, root: str) -> DataFrame:
+    """The formatted weekly report written as headered CSV and read back as text columns."""
+    report = format_report(spark, root)
+    path = new_output_dir(spark, "report")
+    publish.export_report(report, path)
+    columns = ", ".join(f"`{name}` string" for name in report.columns)
+    return spark.read.schema(columns).option("header", True).csv(path)

@@ -183,11 +183,11 @@ def approx_shift_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
     )
 
 
-def approx_active_workers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct entities who worked per site and local day, from a HyperLogLog++ sketch."""
+def approx_active_workers(spark: SparkSession, root: str, log_size: int = 14) -> DataFrame:
+    """Distinct entities who worked per site and local day, from a theta sketch: exact up to 2**log_size, about 1 % off beyond."""
     days = _with_site(spark, root, _worked_days(spark, root))
     return days.groupBy("site_code", "work_date").agg(
-        F.approx_count_distinct("entity_id", rsd).alias("approx_entities")
+        F.theta_sketch_estimate(F.theta_sketch_agg("entity_id", log_size)).alias("approx_entities")
     )
 
 

@@ -18,8 +18,9 @@ from tallyclock.sources.roster import join_bounded
 
 SWAPPED_HEADER = "timestamp,entry_type"
 BOM = "﻿"
-# Exactly two fields, each either quoted or free of commas and quotes.
-TWO_FIELDS = r'\A(?:"([^"]*)"|([^,"]*)),(?:"([^"]*)"|([^,"]*))\z'
+# Exactly two fields.  A field that begins with a quote ends at its closing quote, and doubled
+# quotes inside it are text; in any other field a quote is an ordinary character.
+TWO_FIELDS = r'\A(?:"((?:[^"]++|"")*+)"|([^,"][^,]*+|)),(?:"((?:[^"]++|"")*+)"|([^,"][^,]*+|))\z'
 
 REASONS = ("field_count", "bad_entry_type", "bad_timestamp")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyclock.operators import admission, incremental
-from tallyclock.operators.admission import VERDICT_SCHEMA, judge
+from tallyclock.operators.admission import FOLD_COLUMNS, judge
 from tallyclock.operators import shifts as shift_ops
 from tallyclock.sources import log_files, punch_log
 from tallyclock.streaming import changelog
@@ -70,11 +70,11 @@ def _admit_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         types.append(t)
         reasons.append(r)
     state.update((last_type, last_us, last_seq))
-    out = pdf.loc[keep, ["entity_id", "seq", "action", "submitted_at", "offset_us", "ts", "channel"]].copy()
+    out = pdf.loc[keep, ["entity_id", "seq", "action", "submitted_us", "offset_us", "ts_us", "channel"]].copy()
     out["entry_type"] = [t for t, k in zip(types, keep) if k]
     out["reason"] = [r for r, k in zip(reasons, keep) if k]
     out["accepted"] = out["reason"].isna()
-    yield out[[c.split()[0] for c in VERDICT_SCHEMA.split(", ")]]
+    yield out[FOLD_COLUMNS]
 
 
 def admit_stream(
@@ -88,9 +88,10 @@ def admit_stream(
     """
     rows = admission.fold_input(_stream(spark, source_dir, REQUEST_SCHEMA, files_per_batch), None).drop("seed_type")
     rows = rows.join(seeds, "entity_id", "left")
-    verdicts = rows.groupBy("entity_id").applyInPandasWithState(
-        _admit_group, admission.VERDICT_SCHEMA, ADMISSION_STATE, "append", GroupStateTimeout.NoTimeout
+    folded = rows.groupBy("entity_id").applyInPandasWithState(
+        _admit_group, admission.FOLD_SCHEMA, ADMISSION_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    verdicts = admission.verdicts(folded)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/verdicts/batch_id={batch_id}")

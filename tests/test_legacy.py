@@ -21,11 +21,8 @@ def _python_reasons(rows, valid_ts):
             body = r.line.removesuffix("\r")
             if body == "":
                 continue
-            if '"' in body and not re.fullmatch(r'("[^"]*"|[^,"]*),("[^"]*"|[^,"]*)', body):
-                fields = None
-            else:
-                fields = next(csv.reader([body]))
-            if fields is None or len(fields) != 2:
+            fields = next(csv.reader([body]))
+            if len(fields) != 2:
                 bad[(name, r.line_no)] = "field_count"
                 continue
             t, ts = (fields[1], fields[0]) if swapped else (fields[0], fields[1])
