@@ -4,7 +4,8 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold.  N-grams are ordered by hash, everywhere alike.
 
 1. The order is cut into so many ranges that two similar sets must agree
-   completely in one of them.  Sets with an equal range are candidates, and
+   completely in one of them, even among the fullest ranges of each.  Sets with
+   an equal range are candidates, and
    candidates of candidates form a block.  Similar sets share a block in any
    order, so blocks that grew large by chance are cut again in other orders.
 2. Each block's sets go into a prefix tree in that order.  A search walks it once
@@ -41,6 +42,8 @@ BLOCK = 512
 STEADY = 0.9
 # Sizes from each of these up to the next share one number of ranges.
 SIZE_STEPS = np.unique(np.round(1.5 ** np.arange(0, 60)).astype(np.int64))
+# Ranges for every hundred that are needed; with some to spare, a set can leave out its emptiest.
+SPARE_RANGES = 135
 
 
 def ngram_sets(texts: pa.Array, n: int, order_by: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -68,28 +71,44 @@ def ngram_sets(texts: pa.Array, n: int, order_by: int = 0) -> tuple[np.ndarray,
     return gram[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
+def size_step(size: np.ndarray) -> np.ndarray:
+    return np.searchsorted(SIZE_STEPS, size, side="right") - 1
+
+
 def set_hashes(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams, grams))])
     return mix(sums[starts[1:]] - sums[starts[:-1]], np.diff(starts).astype(np.uint64))
 
 
 def range_hashes(grams: np.ndarray, starts: np.ndarray, step: np.ndarray, percent: int) -> pa.ListArray:
-    """A hash of each text's n-grams in every range, with as many ranges as sizes of its ``step`` need (-1: none).
+    """Hashes of each text's fullest ranges, with as many ranges as sizes of its ``step`` need (-1: none).
 
-    Similar sets differ in at most (100 - percent) / percent of the smaller
-    one's size, so with one more range than that, one range has no difference.
+    Similar sets differ in at most (100 - percent) / percent of the smaller one's
+    size.  Of one more range than that, one has no difference, so a set needs only
+    that many of its ranges, and takes the fullest: those with few n-grams or none
+    agree by chance.  All ranges as full as the last one needed are taken, so that
+    a range equal in both sets, and full enough for the choosier one, is taken by both.
     """
     most = SIZE_STEPS[np.minimum(step + 1, len(SIZE_STEPS) - 1)] - 1
-    ranges = np.where((step >= 0) & (np.diff(starts) > 0), most * (100 - percent) // percent + 1, 0)
+    size = np.diff(starts)
+    used = (step >= 0) & (size > 0)
+    ranges = np.where(used, (most * (100 - percent) // percent + 1) * SPARE_RANGES // 100 + 1, 0)
+    differences = np.minimum(size, most) * (100 - percent) // percent
     first = np.concatenate([[0], np.cumsum(ranges)])
-    text = np.repeat(np.arange(len(ranges)), np.diff(starts))
-    used = ranges[text] > 0
-    cell = first[text[used]] + ((grams[used] >> np.uint64(32)) * ranges[text[used]].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams[used], grams[used]))])
+    text = np.repeat(np.arange(len(ranges)), size)
+    grams, text = grams[used[text]], text[used[text]]
+    cell = first[text] + ((grams >> np.uint64(32)) * ranges[text].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams, grams))])
     edges = np.searchsorted(cell, np.arange(first[-1] + 1))
-    of = np.repeat(np.arange(len(ranges)), ranges)
+    of, held = np.repeat(np.arange(len(ranges)), ranges), np.diff(edges)
+    fullest_first = held[np.lexsort((-held, of))]
+    enough = np.zeros(len(ranges), np.int64)
+    enough[used] = fullest_first[first[:-1][used] + differences[used]]
+    taken = held >= enough[of]
     place = np.arange(first[-1]) - first[of] + (step[of] << 40)
-    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(mix(sums[edges[1:]] - sums[edges[:-1]], place.astype(np.uint64)).view(np.int64)))
+    hashes = mix(sums[edges[1:]] - sums[edges[:-1]], place.astype(np.uint64))[taken]
+    offsets = np.concatenate([[0], np.cumsum(taken)])[first]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))
 
 
 def signatures(texts: pa.Array, n: int, percent: int, order_by: int = 0) -> pa.Array:
@@ -100,8 +119,8 @@ def signatures(texts: pa.Array, n: int, percent: int, order_by: int = 0) -> pa.A
     """
     grams, starts = ngram_sets(texts, n, order_by)
     size = np.diff(starts)
-    own = np.searchsorted(SIZE_STEPS, size, side="right") - 1
-    least = np.searchsorted(SIZE_STEPS, -(-size * percent // 100), side="right") - 1
+    own = size_step(size)
+    least = size_step(-(-size * percent // 100))
     return pa.StructArray.from_arrays(
         [
             pa.array(size, pa.int64()), pa.array(set_hashes(grams, starts).view(np.int64)),
@@ -121,7 +140,7 @@ class Branch:
 
 
 def joined(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all that are connected (no pair within a group twice)."""
+    """Each set of a group of similar sets with the group's first."""
     every, places = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.cumsum([0, *map(len, sets)])
     ordered = [places[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
@@ -172,20 +191,20 @@ def joined(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             branch.ends = [other for other in branch.ends if len(ordered[other]) == depth]
             branch = branch.below.setdefault(members[depth], Branch())
 
-    tree, links = Branch(), []
+    tree = Branch()
     for i in range(len(sets)):
         for other in search(i):
-            links.append((i, other))
-            root[find(i)] = find(other)
+            first, second = sorted((find(i), find(other)))
+            root[second] = first
         insert(i)
-    return links
+    return [(i, find(i)) for i in range(len(sets)) if find(i) != i]
 
 
 def block_links(n: int, percent: int):
     """A ``mapInArrow`` function that joins blocks of texts; rows of a block come one after the other."""
 
     def finish(nodes: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        distinct = dict(zip(nodes, sets))
+        distinct = dict(sorted(zip(nodes, sets), key=lambda named: named[0]))
         names = list(distinct)
         for a, b in joined(list(distinct.values()), percent):
             yield names[a], names[b]
