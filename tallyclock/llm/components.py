@@ -2,49 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyclock.llm.staging import staged
 
-# Links that a task holds at once.
-MOST_HELD = 1 << 20
-
-
-def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links with the same components as (a, b), each from a node to the least one of its component."""
-    nodes, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = codes[: len(a)], codes[len(a) :]
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    below = root != np.arange(len(nodes))
-    return nodes[below], nodes[root[below]]
-
-
-def _stars_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = np.zeros((2, 0), np.int64)
-    for batch in batches:
-        held = np.concatenate([held, [batch.column("a").to_numpy(), batch.column("b").to_numpy()]], axis=1)
-        if held.shape[1] >= MOST_HELD:
-            held = np.array(stars(*held))
-            if 2 * held.shape[1] >= MOST_HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["a", "b"])
-                held = held[:, :0]
-    a, b = stars(*held)
-    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-
-def _shortened(links: DataFrame) -> DataFrame:
-    """``links`` without repeats, after each task has joined up those that it holds anyway."""
-    return staged(links.select("a", "b").mapInArrow(_stars_of_partition, "a bigint, b bigint").distinct(), "links")
-
 
 def _to_least(links: DataFrame) -> DataFrame:
     """Point every ``b`` at the least node that shares its ``a``; nodes with many neighbours are summed before they are joined."""
@@ -52,28 +14,23 @@ def _to_least(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
-def _unfinished(links: DataFrame) -> bool:
-    """Whether a node has two links down, or one down and one from above."""
-    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
-        links.select(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up"))
-    )
-    ends = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
-    return ends.where("down + up > 1 and down > 0").agg(F.count("*")).first()[0] > 0
-
-
 def components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``links`` (a, b) that has a link to another; the root is the least node that can be reached.
+    """(node, root) for every node of ``links`` (a, b); the root is the least node that can be reached.
 
     Links are turned in rounds towards the least neighbour, first from the nodes
     above, then from those below, until every component is a star around its root.
     """
-    links = _shortened(links)
-    while _unfinished(links):
+    links = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+            )
+        before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = _to_least(large)
         turned = small.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(small.select("a", F.col("least").alias("b")))
-        links = _shortened(turned)
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    )
+        links = staged(turned.where("a != b").distinct(), "links")
