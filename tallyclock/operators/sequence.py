@@ -1,11 +1,11 @@
 """Neighbours in a per-entity time order, without putting a whole entity into one task.
 
 A window partitioned by entity alone sends every row of an entity to one task.
-One badge can hold a large share of all punches, so the order is cut into
-fixed-length time chunks instead: the window runs per (entity, chunk), and a
-small per-chunk summary (its first and last row, its row count) carries the
-neighbours and offsets across chunk boundaries.  The summary has one row per
-non-empty chunk, so it stays small and its own per-entity window is cheap.
+One badge can hold a large share of all punches, so each entity's order is cut
+into chunks of about ``CHUNK_ROWS`` rows: the window runs per (entity, chunk),
+and a small per-chunk summary (its first and last row, its row count) carries
+the neighbours and offsets across chunk boundaries.  Most entities fit in one
+chunk, so the summary has little more than one row per entity.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default chunk length: one week of instants.  It bounds how many rows of one
-# entity a single task sorts; pick it so that the busiest entity's chunk fits.
-DEFAULT_CHUNK_US = 7 * 86_400_000_000
+from tallyclock.session import split_hot_keys
+from tallyclock.tables import stored
+
+# Rows of one entity that a task sorts at once, give or take the rows of one hour.
+CHUNK_ROWS = 100_000
+HOUR_US = 3_600_000_000
 
 CHUNK = "_chunk"
 
@@ -28,13 +31,31 @@ def chunk_of(ts: Column, chunk_us: int) -> Column:
     return F.call_function("div", us - F.pmod(us, F.lit(chunk_us)), F.lit(chunk_us))
 
 
+def with_chunks(df: DataFrame, key: str, ts: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Adds the chunk of each row: the number of earlier rows of its key, by whole hours, over ``chunk_rows``.
+
+    The rows are written first, so that counting them does not repeat the work
+    that made them.  Keys with more rows than a chunk are counted by hour, and
+    only their hours after the first chunk are looked up.
+    """
+    rows = stored(df, "rows")
+    long = stored(rows.groupBy(key).count().filter(F.col("count") > chunk_rows), "long-keys")
+    hours = rows.join(long, key, "left_semi").groupBy(key, chunk_of(F.col(ts), HOUR_US).alias("_hour")).agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = hours.select(key, "_hour", F.call_function("div", F.sum("_rows").over(earlier), F.lit(chunk_rows)).alias("_later"))
+    split_hot_keys(df.sparkSession)
+    later = stored(numbered.filter(F.col("_later") > 0), "chunks")
+    placed = rows.withColumn("_hour", chunk_of(F.col(ts), HOUR_US)).join(later, [key, "_hour"], "left")
+    return placed.withColumn(CHUNK, F.coalesce("_later", F.lit(0))).select(*df.columns, CHUNK)
+
+
 def link_neighbours(
     df: DataFrame,
     carry: Sequence[str],
     key: str = "entity_id",
     order: Sequence[str] = ("ts", "seq"),
     chunk: Column | None = None,
-    chunk_us: int = DEFAULT_CHUNK_US,
+    chunk_rows: int = CHUNK_ROWS,
     drop_copies: bool = False,
     positions: bool = False,
     identity: str = "seq",
@@ -42,18 +63,15 @@ def link_neighbours(
     """Adds ``prev`` and ``next``: structs ``(*order, *carry)`` of the rows before and after.
 
     Rows are ordered by ``order`` within ``key``; the first order column must
-    not decrease from one chunk to the next.  ``chunk`` defaults to fixed
-    time chunks of the first order column.  ``prev`` is null on a key's first
+    not decrease from one chunk to the next.  ``chunk`` defaults to chunks of
+    about ``chunk_rows`` rows by the first order column, an instant.  ``prev`` is null on a key's first
     row and ``next`` on its last.  With ``drop_copies`` rows repeating the
     previous row's ``identity`` are removed first.  With ``positions`` a dense
     1-based ``position`` is added too.
     """
     fields = list(dict.fromkeys([*order, identity, *carry]))
     rec = F.struct(*[F.col(c) for c in fields])
-    if chunk is None:
-        chunk = chunk_of(F.col(order[0]), chunk_us)
-    base = df.withColumn(CHUNK, chunk)
-    chunked = base
+    chunked = with_chunks(df, key, order[0], chunk_rows) if chunk is None else df.withColumn(CHUNK, chunk)
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
     if drop_copies:
         chunked = (
@@ -125,14 +143,14 @@ def running_total(
     value: str,
     key: str,
     ts: str,
-    chunk_us: int = DEFAULT_CHUNK_US,
+    chunk_rows: int = CHUNK_ROWS,
     out: str = "running",
 ) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over the key's rows up to and including this one in ``ts`` order.
 
     ``ts`` must be unique within the key.  Chunked like :func:`link_neighbours`.
     """
-    chunked = df.withColumn(CHUNK, chunk_of(F.col(ts), chunk_us))
+    chunked = with_chunks(df, key, ts, chunk_rows)
     w = Window.partitionBy(key, CHUNK).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     inner = chunked.withColumn("_inner", F.sum(value).over(w))
     sums = chunked.groupBy(key, CHUNK).agg(F.sum(value).alias("_chunk_sum"))

@@ -8,20 +8,20 @@ shift yet.  A shift belongs wholly to the local day and week in which it ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyclock.functions.instants import elapsed_us
-from tallyclock.operators.sequence import DEFAULT_CHUNK_US, link_neighbours
+from tallyclock.operators.sequence import CHUNK_ROWS, link_neighbours
 
 
-def linked_punches(valid_rows: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+def linked_punches(valid_rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Valid punches, copies dropped, each with its previous and next punch in ``(ts, seq)`` order.
 
     Adds ``gap_us``, ``prev_type``, ``prev_seq``, ``prev_ts``, ``next_ts``,
     ``next_type`` and ``next_seq``; other input columns pass through.
     """
-    linked = link_neighbours(valid_rows, carry=["entry_type"], chunk_us=chunk_us, drop_copies=True)
+    linked = link_neighbours(valid_rows, carry=["entry_type"], chunk_rows=chunk_rows, drop_copies=True)
     return (
         linked.withColumn("gap_us", elapsed_us(F.col("ts"), F.col("prev.ts")))
         .withColumn("prev_type", F.col("prev.entry_type"))
@@ -34,6 +34,16 @@ def linked_punches(valid_rows: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> D
     )
 
 
+def punches_for_period(valid_rows: DataFrame, since: Column, until: Column) -> DataFrame:
+    """The punches that shifts ending in [since, until) depend on: those inside, and each entity's last one before.
+
+    Earlier punches are reduced to one per entity before the shuffle.
+    """
+    inside = valid_rows.filter((F.col("ts") >= since) & (F.col("ts") < until)).select("entity_id", "seq", "entry_type", "ts")
+    last = valid_rows.filter(F.col("ts") < since).groupBy("entity_id").agg(F.max(F.struct("ts", "seq", "entry_type")).alias("p"))
+    return inside.unionByName(last.select("entity_id", "p.seq", "p.entry_type", "p.ts"))
+
+
 def punch_gaps(linked: DataFrame) -> DataFrame:
     """entity_id, seq, ts, entry_type, gap_us, prev_type: the gap to the previous punch of any type."""
     return linked.select("entity_id", "seq", "ts", "entry_type", "gap_us", "prev_type")
@@ -51,10 +61,10 @@ def shift_table(linked: DataFrame) -> DataFrame:
     )
 
 
-def order_log(valid_rows: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+def order_log(valid_rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """entity_id, seq, ts, entry_type, position: dense 1-based position in ``(ts, seq)`` order."""
     linked = link_neighbours(
-        valid_rows, carry=[], chunk_us=chunk_us, drop_copies=True, positions=True
+        valid_rows, carry=[], chunk_rows=chunk_rows, drop_copies=True, positions=True
     )
     return linked.select("entity_id", "seq", "ts", "entry_type", "position")
 

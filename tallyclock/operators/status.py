@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyclock.functions.instants import elapsed_us, instant
 from tallyclock.functions.zones import local_date, local_midnight
-from tallyclock.operators.sequence import CHUNK, DEFAULT_CHUNK_US, chunk_of, running_total
+from tallyclock.operators.sequence import CHUNK, CHUNK_ROWS, running_total, with_chunks
 
 def punch_struct() -> Column:
     """The fields that identify and describe a punch, ordered so that max() is the latest."""
@@ -62,11 +62,11 @@ def open_shifts(valid_rows: DataFrame, as_of: str) -> DataFrame:
 
 
 def status_for_probes(
-    valid_rows: DataFrame, probes: DataFrame, payload: list[str], chunk_us: int = DEFAULT_CHUNK_US
+    valid_rows: DataFrame, probes: DataFrame, payload: list[str], chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Answer many (entity_id, as_of) probes in one pass over punches and probes together.
 
-    Punches and probes are unioned and sorted per (entity, time chunk); a punch
+    Punches and probes are unioned and sorted per (entity, chunk); a punch
     at the probe's instant sorts first, so it counts.  A running ``last`` gives
     the punch at or before each probe and a running ``last`` in reverse order
     the first punch after it.  A per-chunk summary carries both across chunk
@@ -89,7 +89,7 @@ def status_for_probes(
         F.lit(None).cast(punch_type).alias("punch"),
         payload_struct.alias("probe"),
     )
-    u = p.unionByName(q).withColumn(CHUNK, chunk_of(F.col("t"), chunk_us))
+    u = with_chunks(p.unionByName(q), "entity_id", "t", chunk_rows)
     fwd = (
         Window.partitionBy("entity_id", CHUNK)
         .orderBy("t", "kind", "punch.seq")
@@ -128,16 +128,16 @@ def status_for_probes(
     )
 
 
-def status_asof(valid_rows: DataFrame, probes: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+def status_asof(valid_rows: DataFrame, probes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per probe with an instant: probe_id, entity_id, as_of, state, has_entries, since_ts, until_ts."""
-    answered = status_for_probes(valid_rows, probes, ["probe_id"], chunk_us)
+    answered = status_for_probes(valid_rows, probes, ["probe_id"], chunk_rows)
     return answered.select(
         "probe_id", "entity_id", "as_of", *status_columns(F.col("last"), F.col("next.ts"))
     )
 
 
 def daily_snapshots(
-    valid_rows: DataFrame, zoned_entities: DataFrame, from_date: str, to_date: str, chunk_us: int = DEFAULT_CHUNK_US
+    valid_rows: DataFrame, zoned_entities: DataFrame, from_date: str, to_date: str, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """State at each local midnight from ``from_date`` to ``to_date`` for every entity (needs ``tz``)."""
     grid = zoned_entities.select(
@@ -145,7 +145,7 @@ def daily_snapshots(
         "tz",
         F.explode(F.sequence(F.to_date(F.lit(from_date)), F.to_date(F.lit(to_date)))).alias("day"),
     ).withColumn("as_of", local_midnight(F.col("day"), F.col("tz")))
-    answered = status_for_probes(valid_rows, grid, ["day"], chunk_us)
+    answered = status_for_probes(valid_rows, grid, ["day"], chunk_rows)
     return answered.select(
         "entity_id",
         "day",
@@ -196,7 +196,7 @@ def hourly_headcount(intervals_with_site: DataFrame, sites: DataFrame, from_ts:
 
 
 def peak_concurrency(
-    intervals_with_site: DataFrame, sites: DataFrame, from_date: str, to_date: str, chunk_us: int = DEFAULT_CHUNK_US
+    intervals_with_site: DataFrame, sites: DataFrame, from_date: str, to_date: str, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """site_code, day, peak, peak_at: most entities clocked in at once per site and local day.
 
@@ -212,7 +212,7 @@ def peak_concurrency(
         "site_code", F.col("end").alias("t"), F.lit(-1).alias("d")
     )
     deltas = starts.unionByName(ends).groupBy("site_code", "t").agg(F.sum("d").alias("d"))
-    counts = running_total(deltas, "d", "site_code", "t", chunk_us, out="value")
+    counts = running_total(deltas, "d", "site_code", "t", chunk_rows, out="value")
     days = counts.join(site_tz, "site_code").withColumn("day", local_date(F.col("t"), F.col("site_tz")))
     per_day = days.groupBy("site_code", "day").agg(
         F.max(F.struct(F.col("value"), (-F.unix_micros("t")).alias("neg_us"))).alias("top"),

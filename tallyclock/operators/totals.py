@@ -16,6 +16,9 @@ from tallyclock.functions.instants import instant
 from tallyclock.functions.months import resolve_month, selector_error
 from tallyclock.functions.zones import local_date, week_of
 
+# Zones whose local dates at one instant are all that any zone can have.
+ZONE_RANGE = ("Etc/GMT+12", "UTC", "Pacific/Kiritimati")
+
 
 def localize_shifts(shifts: DataFrame) -> DataFrame:
     """Adds ``end_date`` (local date of end_ts in ``tz``) and its ``week_of``; needs a ``tz`` column."""
@@ -62,6 +65,22 @@ def month_bounds(month: str, as_of: str, tz: Column) -> Column:
     return resolve_month(F.lit(month), local_date(instant(as_of), tz))
 
 
+def month_period(month: str, as_of: str) -> tuple[Column, Column] | None:
+    """Instants between which every zone's selected month lies, with the weeks that touch it; None for ``all``."""
+    check_selector(month)
+    if month.strip().lower() == "all":
+        return None
+    bounds = [month_bounds(month, as_of, F.lit(tz)) for tz in ZONE_RANGE]
+    start, end = F.least(*[b["month_start"] for b in bounds]), F.greatest(*[b["next_start"] for b in bounds])
+    return F.date_sub(start, 8).cast("timestamp"), F.date_add(end, 8).cast("timestamp")
+
+
+def week_period(as_of: str) -> tuple[Column, Column]:
+    """Instants between which every zone's week holding ``as_of`` lies."""
+    mondays = [week_of(local_date(instant(as_of), F.lit(tz))) for tz in ZONE_RANGE]
+    return F.date_sub(F.least(*mondays), 1).cast("timestamp"), F.date_add(F.greatest(*mondays), 8).cast("timestamp")
+
+
 def filter_month(localized: DataFrame, month: str, as_of: str) -> DataFrame:
     """Shifts whose local end date lies in the selected month; ``all`` keeps every shift."""
     check_selector(month)

@@ -97,7 +97,7 @@ def weekly_buckets(
     spill_over: bool = False,
 ) -> DataFrame:
     """The weekly report with each entity's reporting zone ``tz`` kept alongside."""
-    local = inputs.local_shifts(spark, root, tz)
+    local = inputs.local_shifts(spark, root, tz, totals.month_period(month, as_of))
     if spill_over:
         weekly = totals.weekly_totals(local, keep=("tz",))
         return totals.filter_spill_over(weekly, month, as_of)
@@ -113,7 +113,7 @@ def weekly_report_spill_over(
 
 def daily_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str | None = None) -> DataFrame:
     """Each worked day of the local week holding ``as_of``."""
-    local = totals.filter_week_of(inputs.local_shifts(spark, root, tz), as_of)
+    local = totals.filter_week_of(inputs.local_shifts(spark, root, tz, totals.week_period(as_of)), as_of)
     return totals.daily_totals(local)
 
 

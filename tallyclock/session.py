@@ -17,6 +17,15 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Let adaptive execution split a hot key in a shuffled join even where that costs one more exchange.
+
+    Without this, an aggregation that reuses the join's partitioning keeps all
+    rows of the key in one task.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyclock.functions.instants import parse_instant
 from tallyclock.sources.punch_log import ENTRY_TYPES
-from tallyclock.sources.roster import join_bounded
+from tallyclock.sources.roster import join_small
 
 SWAPPED_HEADER = "timestamp,entry_type"
 BOM = "﻿"
@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         (F.regexp_replace(_body(F.col("line")), "\\A" + BOM, "") == SWAPPED_HEADER).alias("swapped"),
     )
-    j = join_bounded(lines, headers, ["file_name"], "left")
+    j = join_small(lines, headers, ["file_name"], "left")
     swapped = F.coalesce(F.col("swapped"), F.lit(False))
     shaped = body.rlike(TWO_FIELDS)
     first = _field(body, 1, 2)

@@ -33,10 +33,9 @@ def valid_punch_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     Later steps that sort by ``(ts, seq)`` drop the copies themselves (they sit
     next to each other), which saves a separate shuffle for de-duplication.
     """
-    parsed = with_parsed_instant(raw.select("entity_id", "seq", "entry_type", "timestamp", *extra))
-    return parsed.filter(F.col("type_ok") & F.col("ts").isNotNull()).select(
-        "entity_id", "seq", "entry_type", "ts", *extra
-    )
+    valid = raw.filter(F.col("entry_type").isin(*ENTRY_TYPES) & parse_instant(F.col("timestamp")).isNotNull())
+    # Text that passed the filter needs no second look at its shape.
+    return valid.select("entity_id", "seq", "entry_type", F.col("timestamp").try_cast("timestamp").alias("ts"), *extra)
 
 
 def normalize_log(raw: DataFrame) -> DataFrame:

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyclock.functions.zones import DEFAULT_ZONE, is_region_zone, zone_names_frame
+from tallyclock.session import split_hot_keys
+from tallyclock.tables import stored
 
 UNASSIGNED = "unassigned"
 UNKNOWN_COUNTRY = "??"
 
-# Largest per-entity table shipped to every task in a broadcast join.  Larger
-# tables are joined by shuffle, where adaptive execution splits hot keys.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def entity_zones(roster: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per roster entity: entity_id, tz, source (``roster``, ``site`` or ``default``).
@@ -47,22 +45,20 @@ def entity_sites(roster: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def join_bounded(
-    big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left") -> DataFrame:
     """Join a table whose size tracks keys (entities, files) onto a large table.
 
-    The small side is broadcast when its row count is at most ``max_rows``;
-    beyond that both sides shuffle and adaptive execution splits hot keys.
+    The small side is written first, so the planner knows its size: up to
+    ``spark.sql.autoBroadcastJoinThreshold`` it goes to every task, beyond that
+    both sides shuffle and adaptive execution splits hot keys.
     """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    split_hot_keys(big.sparkSession)
+    return big.join(stored(small, "join-side"), on, how)
 
 
 def join_per_entity(big: DataFrame, per_entity: DataFrame, how: str = "left") -> DataFrame:
-    """Join a per-entity table onto a large table by ``entity_id`` (see :func:`join_bounded`)."""
-    return join_bounded(big, per_entity, "entity_id", how)
+    """Join a per-entity table onto a large table by ``entity_id`` (see :func:`join_small`)."""
+    return join_small(big, per_entity, "entity_id", how)
 
 
 def with_zone(df: DataFrame, zones: DataFrame, tz: str | None = None) -> DataFrame:

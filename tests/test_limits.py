@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tallyclock.operators import shifts as shift_ops
 from tallyclock.functions.months import resolve_month, selector_error, trimmed, whole_number
 from tallyclock.operators import admission
 from tallyclock.operators.status import peak_concurrency
@@ -58,3 +59,30 @@ def test_export_holds_the_whole_formatted_report(spark, root):
     assert got.columns == want.columns
     as_text = want.select([F.col(f"`{c}`").cast("string") for c in want.columns])
     assert sorted(map(str, got.collect())) == sorted(map(str, as_text.collect())) != []
+
+
+def punches(spark, rows):
+    made = spark.createDataFrame(rows, "entity_id bigint, seq bigint, entry_type string, at string")
+    return made.select("entity_id", "seq", "entry_type", F.col("at").cast("timestamp").alias("ts"))
+
+
+def test_neighbours_and_positions_do_not_depend_on_the_chunk_size(spark):
+    # One entity with a punch every 40 minutes, each recorded twice, and one with a single punch.
+    rows = [(1, i, ("in", "out")[i % 2], f"2024-03-{1 + i // 36:02d} {i * 40 // 60 % 24:02d}:{i * 40 % 60:02d}:00") for i in range(200)]
+    valid = punches(spark, rows * 2 + [(2, 0, "out", "2024-03-05 10:00:00")])
+    for chunk_rows in (1, 7, 1000):
+        linked = shift_ops.linked_punches(valid, chunk_rows).collect()
+        assert len(linked) == 201
+        assert all(r.prev_seq == (r.seq - 1 if r.seq else None) for r in linked)
+        assert all(r.next_seq == (r.seq + 1 if r.entity_id == 1 and r.seq < 199 else None) for r in linked)
+        assert all(r.position == r.seq + 1 for r in shift_ops.order_log(valid, chunk_rows).collect())
+
+
+def test_a_period_keeps_each_entitys_last_punch_before_it(spark):
+    valid = punches(spark, [
+        (1, 0, "in", "2024-01-01 08:00:00"), (1, 1, "in", "2024-01-31 23:00:00"), (1, 2, "out", "2024-02-01 05:00:00"),
+        (1, 2, "out", "2024-02-01 05:00:00"), (1, 3, "in", "2024-03-01 00:00:00"), (2, 0, "out", "2023-01-01 00:00:00"),
+    ])
+    since, until = (F.lit(t).cast("timestamp") for t in ("2024-02-01", "2024-03-01"))
+    kept = shift_ops.punches_for_period(valid, since, until).distinct().collect()
+    assert sorted((r.entity_id, r.seq) for r in kept) == [(1, 1), (1, 2), (2, 0)]

@@ -24,8 +24,8 @@ def test_matches_reference_sql(spark, root, name, sql):
 def test_probe_answers_do_not_depend_on_chunk_length(spark, root):
     valid = inputs.valid_rows(spark, root)
     probes = spark.read.parquet(f"{root}/status_probes.parquet")
-    a = status_ops.status_asof(valid, probes, chunk_us=3_600_000_000)
-    b = status_ops.status_asof(valid, probes, chunk_us=400 * 86_400_000_000)
+    a = status_ops.status_asof(valid, probes, chunk_rows=5)
+    b = status_ops.status_asof(valid, probes, chunk_rows=1_000_000)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
