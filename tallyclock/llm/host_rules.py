@@ -1,11 +1,11 @@
 """Quality rules for documents and for the hosts they come from.
 
-Each text is measured in one pass over its words and lines.  Documents that are
-very short or repeat themselves fail by themselves.  Failures of any rule are
-then summed by host, and each host's failure rate is drawn towards the rate of
-all hosts by a beta prior fitted to them, so that a host with few documents is
-not condemned by one of them.  Documents of a host whose drawn rate exceeds
-``WORST_HOST_RATE`` are rejected with it.
+Each text is measured in one pass over its words and lines.  A document that
+breaks any rule is rejected.  These failures are also summed by host, and each
+host's failure rate is drawn towards the rate of all hosts by a beta prior
+fitted to them, so that a host with few documents is not condemned by one of
+them.  All documents of a host whose drawn rate exceeds ``WORST_HOST_RATE`` are
+rejected with it.
 
 A null text has no words and fails.  Documents with a null host share one host.
 Repeated rows are judged alike.
@@ -95,12 +95,12 @@ def measures(text: Column) -> Column:
 
 
 def fails_alone(m: str = "measured") -> Column:
-    """Whether a document fails whatever its host: too short, or repeating itself."""
+    """Whether a document is too short or repeats itself."""
     return F.expr(f"{m}.n_words < {FEWEST_WORDS} or 100 * {m}.n_repeat_words > {MOST_REPEATED_PERCENT} * {m}.n_words")
 
 
 def fails_any(m: str = "measured") -> Column:
-    """Whether a document breaks any rule; this counts against its host."""
+    """Whether a document breaks any rule; it is then rejected, and counts against its host."""
     return fails_alone(m) | F.expr(
         f"{m}.n_symbols > {MOST_SYMBOLS_PER_WORD} * {m}.n_words or 2 * {m}.n_dup_lines > {m}.n_words"
         f" or {m}.word_chars not between {SHORTEST_MEAN_WORD} * {m}.n_words and {LONGEST_MEAN_WORD} * {m}.n_words"
@@ -128,16 +128,16 @@ def judge(measured: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``host_rate`` and ``kept`` to ``measured`` (host, measured, ...), which is read twice."""
     rates = host_rates(measured.select("host", fails_any().alias("failed"))).withColumnRenamed("host", "of")
     joined = measured.join(rates, F.col("host").eqNullSafe(F.col("of"))).drop("of")
-    good = ~F.col("base_failed") & (F.col("host_rate") <= WORST_HOST_RATE)
+    good = ~fails_any() & (F.col("host_rate") <= WORST_HOST_RATE)
     return joined.withColumn("base_failed", fails_alone()).withColumn("kept", good)
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``docs`` without those that fail or whose host does; texts are not shuffled unless hosts outgrow a broadcast."""
+    """``docs`` without those that break a rule or whose host is bad; texts are not shuffled unless hosts outgrow a broadcast."""
     rows = docs.select(whole_row(docs).alias("doc"), docs[host].alias("host"), measures(docs.text).alias("measured"))
     rates = host_rates(rows.select("host", fails_any().alias("failed")))
     bad = rates.where(F.col("host_rate") > WORST_HOST_RATE).withColumnRenamed("host", "of")
-    return rows.where(~fails_alone()).join(bad, F.col("host").eqNullSafe(F.col("of")), "left_anti").select("doc.*")
+    return rows.where(~fails_any()).join(bad, F.col("host").eqNullSafe(F.col("of")), "left_anti").select("doc.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
