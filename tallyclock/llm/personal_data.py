@@ -2,7 +2,9 @@
 
 Known shapes are e-mail addresses, IP addresses, payment card numbers and phone
 numbers.  They are the seeds: the words next to them are patterns.  Every token
-with a digit is an instance of the patterns around it.  A pattern's score is the
+that may name someone, as it has a digit, an @ or an underscore between other
+characters, is an instance of the patterns around it.  Every known shape has a
+digit or an @, so all of them teach their patterns.  A pattern's score is the
 share of its instances that are personal data, an instance's score the chance
 that one of its patterns is right; the two are computed from each other a few
 times.  Tokens that no shape knows but that well-scored patterns surround are
@@ -28,7 +30,11 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "token": r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+",
+    # Underscores that a token begins with, and any marks that it ends with, do not make it an identifier.
+    "token": (
+        r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D0-9@_]++|(?<![^\x20\x09-\x0D_])_++|[@_]++(?![^\x20\x09-\x0D]))*+"
+        r"[0-9@_][^\x20\x09-\x0D]*+"
+    ),
 }
 KINDS = ("email", "ip", "card", "phone")
 # Characters before and after a token in which its neighbour words are sought.
@@ -63,7 +69,7 @@ def last_word(text: Column) -> Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """For each row: ``known`` spans, and ``tokens`` with a digit, their places, neighbours and whether they are known."""
+    """For each row: ``known`` spans, and ``tokens`` that may be identifiers, their places, neighbours and whether they are known."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = add_matches(texts, "text", PATTERNS)
     known = [labelled(kind, valid_matches(kind), i) for i, kind in enumerate(KINDS)]
@@ -73,7 +79,7 @@ def scan(docs: DataFrame) -> DataFrame:
         lambda m, i: F.struct(
             m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("instance"),
             F.array(
-                F.concat(F.lit("<"), last_word(F.right(m["before"], F.lit(CONTEXT)))),
+                F.concat(F.lit("<"), last_word(F.right(F.concat(F.coalesce(F.get("token", i - 1)["found"], F.lit("")), m["before"]), F.lit(CONTEXT)))),
                 F.concat(F.lit(">"), F.lower(F.regexp_extract(F.substring(F.col("text"), m["end"] + 1, F.lit(CONTEXT)), r"^[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)", 1))),
             ).alias("patterns"),
             overlapping(m["start"], m["end"], F.col("known")).alias("seed"),
