@@ -7,7 +7,7 @@ many tasks instead of being gathered in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclock.functions.zones import local_wall
@@ -69,7 +69,8 @@ def unusual_shift_detection(
     A shift is unusual when its length is more than ``length_mads`` deviations
     from the median, or when it starts more than ``start_hours`` hours (on the
     24-hour circle) from the usual start.  Entities with fewer than
-    ``min_shifts`` known lengths are not scored.
+    ``min_shifts`` known lengths have no usual pattern yet: all their shifts are
+    returned with ``scored`` false and null scores and flags, for people to judge.
     """
     shifts = inputs.local_shifts(spark, root).filter(F.col("duration_us").isNotNull())
     shifts = shifts.withColumn(
@@ -85,20 +86,25 @@ def unusual_shift_detection(
     spread = j.withColumn("_dev", dev).groupBy("entity_id").agg(
         F.percentile_approx("_dev", 0.5, 10_000).alias("mad_us")
     )
-    j = roster.join_per_entity(j, spread, how="inner").filter(F.col("n_shifts") >= min_shifts)
+    j = roster.join_per_entity(j, spread, how="inner").withColumn("scored", F.col("n_shifts") >= min_shifts)
     hour_gap = F.abs(F.col("start_hour") - F.col("usual_start_hour"))
     circ = F.least(hour_gap, F.lit(24.0) - hour_gap)
     score = (F.col("duration_us") - F.col("usual_us")) / F.greatest(F.col("mad_us"), F.lit(60_000_000))
-    scored = j.select(
+
+    def if_scored(value: Column) -> Column:
+        return F.when(F.col("scored"), value)
+
+    judged = j.select(
         "entity_id",
         "seq",
         "start_ts",
         "end_ts",
         "duration_us",
-        F.col("usual_us").alias("usual_duration_us"),
-        score.cast("double").alias("length_score"),
-        circ.cast("double").alias("start_shift_hours"),
-        (F.abs(score) > length_mads).alias("unusual_length"),
-        (circ > start_hours).alias("unusual_start"),
+        if_scored(F.col("usual_us")).alias("usual_duration_us"),
+        if_scored(score.cast("double")).alias("length_score"),
+        if_scored(circ.cast("double")).alias("start_shift_hours"),
+        if_scored(F.abs(score) > length_mads).alias("unusual_length"),
+        if_scored(circ > start_hours).alias("unusual_start"),
+        "scored",
     )
-    return scored.filter(F.col("unusual_length") | F.col("unusual_start"))
+    return judged.filter(~F.col("scored") | F.col("unusual_length") | F.col("unusual_start"))

@@ -10,7 +10,7 @@ from tallyclock.operators import shifts as shift_ops
 from tallyclock.functions.months import resolve_month, selector_error, trimmed, whole_number
 from tallyclock.operators import admission
 from tallyclock.operators.status import peak_concurrency
-from tallyclock.plans import reports
+from tallyclock.plans import models, reports
 from tallyclock.sources.log_files import TWO_FIELDS
 
 
@@ -61,6 +61,23 @@ def test_export_holds_the_whole_formatted_report(spark, root):
     assert sorted(map(str, got.collect())) == sorted(map(str, as_text.collect())) != []
 
 
+def test_shifts_of_people_with_little_history_are_returned_unscored(spark, tmp_path):
+    # Made-up punches: (entity, day, hours worked from 08:00).
+    worked = [(1, day, 8) for day in range(1, 10)] + [(1, 10, 15), (2, 1, 8), (2, 2, 15)]
+    rows = [
+        (who, 2 * day + out, "out" if out else "in", f"2024-05-{day:02}T{8 + out * hours:02}:00:00.000+00:00", "web", dt.datetime(2024, 6, 1))
+        for who, day, hours in worked for out in (0, 1)
+    ]
+    schema = "entity_id long, seq long, entry_type string, timestamp string, source string, loaded_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/punch_log.parquet")
+    roster = "entity_id long, display_name string, site_code string, tz string, hired_on date, left_on date, contract_hours double"
+    spark.createDataFrame([], roster).write.parquet(f"{tmp_path}/roster.parquet")
+    sites = "site_code string, site_name string, tz string, country_code string"
+    spark.createDataFrame([], sites).write.parquet(f"{tmp_path}/sites.parquet")
+    found = models.unusual_shift_detection(spark, str(tmp_path)).orderBy("entity_id", "seq").collect()
+    assert [(r.entity_id, r.seq, r.scored, r.unusual_length) for r in found] == [(1, 21, True, True), (2, 3, False, None), (2, 5, False, None)]
+
+
 def punches(spark, rows):
     made = spark.createDataFrame(rows, "entity_id bigint, seq bigint, entry_type string, at string")
     return made.select("entity_id", "seq", "entry_type", F.col("at").cast("timestamp").alias("ts"))
