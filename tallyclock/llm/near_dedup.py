@@ -268,13 +268,14 @@ def settled(texts: DataFrame, n: int, percent: int) -> DataFrame:
 def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Documents (doc_id, key, n_shingles) with ``component_id``, the least doc_id of their group.
 
-    ``key`` is a hash of id and text.  ``n`` is the number of words in an n-gram,
+    ``key`` is a hash of id and text, ``keeper`` that of the group's first document
+    by (doc_id, key), null ids last.  ``n`` is the number of words in an n-gram,
     ``percent`` the least similarity.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     signed = staged(keyed.select("doc_id", "key", sign("text", n, percent).alias("s")).select("doc_id", "key", "s.*"), "signatures")
     filled = signed.where("n_shingles > 0")
-    nodes = staged(filled.groupBy("node").agg(F.min("doc_id").alias("first"), F.min("key").alias("key")), "nodes")
+    nodes = staged(filled.groupBy("node").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first"), F.min("key").alias("key")), "nodes")
     chosen = blocks(filled.withColumn("block", F.lit(0))).join(nodes, "node").select("node", "block", "key")
     texts = settled(staged(chosen.join(keyed.select("key", "text"), "key").select("node", "block", "text"), "candidates"), n, percent)
 
@@ -286,20 +287,21 @@ def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     links = pairs.repartition("block").sortWithinPartitions("block").mapInArrow(block_links(n, percent), "a bigint, b bigint")
 
     linked = staged(components(links).join(nodes, "node").select("node", "root", "first"), "linked")
-    least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    merged = linked.join(least, "root").select("node", "component_id")
-    groups = nodes.select("node", "first").join(merged, "node", "left").select("node", F.coalesce("component_id", "first").alias("component_id"))
-    alone = signed.where("n_shingles = 0").select("doc_id", "key", "n_shingles", F.col("doc_id").alias("component_id"))
-    return filled.join(groups, "node").select("doc_id", "key", "n_shingles", "component_id").unionByName(alone)
+    least = linked.groupBy("root").agg(F.min("first").alias("keeper"))
+    merged = linked.join(least, "root").select("node", "keeper")
+    groups = nodes.select("node", "first").join(merged, "node", "left").select("node", F.coalesce("keeper", "first").alias("keeper"))
+    alone = signed.where("n_shingles = 0").select("doc_id", "key", "n_shingles", F.col("doc_id").alias("component_id"), F.col("key").alias("keeper"))
+    named = filled.join(groups, "node").select("doc_id", "key", "n_shingles", F.col("keeper.doc_id").alias("component_id"), F.col("keeper.key").alias("keeper"))
+    return named.unionByName(alone)
 
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group, that of the least doc_id; repeated rows are one document."""
-    dropped = group_near_copies(docs, n, percent).where("not doc_id <=> component_id").select(F.col("key").alias("dropped"))
+    """``docs`` with one document of each group, that of the least doc_id, then key; repeated rows are one document."""
+    dropped = group_near_copies(docs, n, percent).where("key != keeper").select(F.col("key").alias("dropped"))
     rows = docs.select(whole_row(docs).alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
     return rows.join(dropped, F.col("key") == F.col("dropped"), "left_anti").select("doc.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
-    return group_near_copies(read_table(spark, root, "documents"), 3, 90).drop("key")
+    return group_near_copies(read_table(spark, root, "documents"), 3, 90).drop("key", "keeper")
