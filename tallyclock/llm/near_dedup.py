@@ -10,9 +10,9 @@ threshold.  N-grams are ordered by hash, everywhere alike.
    order, so blocks that grew large by chance are cut again in other orders.
 2. Each block's sets go into a prefix tree in that order.  A search walks it once
    for all sets that begin alike, carrying the overlap so far, and leaves a
-   subtree when the remaining lengths cannot reach the threshold, or when all its
-   sets are in the group already.  Blocks over ``BLOCK`` sets are split into pairs
-   of parts, each small enough for a task, and every pair of parts is joined.
+   subtree when the remaining lengths cannot reach the threshold.  Blocks over
+   ``BLOCK`` sets are cut into parts, each small enough for a task, and only what is
+   not in the block's largest group yet is compared across parts (``block_links``).
 3. The links found connect groups.
 
 Documents with equal sets (by 64-bit hash) are one node from the start, so
@@ -32,6 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyclock.llm.block_links import Groups, link_batch, link_blocks
 from tallyclock.llm.components import components
 from tallyclock.llm.staging import staged, whole_row
 from tallyclock.llm.words import mix, run_hashes, run_starts, slices, split_words
@@ -139,8 +140,8 @@ class Branch:
         self.below, self.least, self.most, self.ends = {}, 1 << 60, 0, []
 
 
-def joined(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Each set of a group of similar sets with the group's first."""
+def joined(sets: list[np.ndarray], roots: list[int], searched: int, percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets of different roots that connect what the first ``searched`` sets are similar to."""
     every, places = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.cumsum([0, *map(len, sets)])
     ordered = [places[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
@@ -149,13 +150,7 @@ def joined(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         bits = np.zeros(len(every), np.uint8)
         bits[members] = 1
         masks.append(int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little"))
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+    groups = Groups()
 
     def needed(a: int, b: int) -> int:
         return -(-percent * (a + b) // (100 + percent))
@@ -169,7 +164,7 @@ def joined(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             if common + min(size - at, branch.most - depth) < needed(size, branch.least):
                 continue
             for other in branch.ends:
-                if find(other) != find(i) and (masks[i] & masks[other]).bit_count() >= needed(size, len(ordered[other])):
+                if groups.find(roots[other]) != groups.find(roots[i]) and (masks[i] & masks[other]).bit_count() >= needed(size, len(ordered[other])):
                     yield other
             for gram, child in branch.below.items():
                 place = bisect_left(mine, gram, at)
@@ -191,41 +186,36 @@ def joined(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             branch.ends = [other for other in branch.ends if len(ordered[other]) == depth]
             branch = branch.below.setdefault(members[depth], Branch())
 
-    tree = Branch()
+    tree, found = Branch(), []
     for i in range(len(sets)):
         for other in search(i):
-            first, second = sorted((find(i), find(other)))
-            root[second] = first
-        insert(i)
-    return [(i, find(i)) for i in range(len(sets)) if find(i) != i]
-
+            groups.join(roots[i], roots[other])
+            found.append((roots[i], roots[other]))
+        if i < searched:
+            insert(i)
+    return found
 
-def block_links(n: int, percent: int):
-    """A ``mapInArrow`` function that joins blocks of texts; rows of a block come one after the other."""
 
-    def finish(nodes: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        distinct = dict(sorted(zip(nodes, sets), key=lambda named: named[0]))
-        names = list(distinct)
-        for a, b in joined(list(distinct.values()), percent):
-            yield names[a], names[b]
+def search_trees(n: int, percent: int):
+    """A ``mapInArrow`` function that links the similar texts of each part; see ``link_blocks``."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, nodes, sets = None, [], []
+        present, sets, roots, searched = None, [], [], 0
         for batch in batches:
             found = []
             for a, b in slices(batch.column("text")):
-                part = batch.slice(a, b - a)
-                grams, starts = ngram_sets(part.column("text"), n)
-                rows = zip(part.column("block").to_pylist(), part.column("node").to_pylist(), starts, starts[1:])
-                for name, node, first, last in rows:
-                    if name != block:
-                        found += finish(nodes, sets) if len(nodes) > 1 else []
-                        block, nodes, sets = name, [], []
-                    nodes.append(node)
+                some = batch.slice(a, b - a)
+                grams, starts = ngram_sets(some.column("text"), n)
+                rows = zip(*(some.column(c).to_pylist() for c in ("part", "root", "searched")), starts, starts[1:])
+                for part, root, tree, first, last in rows:
+                    if part != present:
+                        found += joined(sets, roots, searched, percent) if len(sets) > 1 else []
+                        present, sets, roots, searched = part, [], [], 0
                     sets.append(grams[first:last].copy())
-            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-        found = list(finish(nodes, sets)) if len(nodes) > 1 else []
-        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+                    roots.append(root)
+                    searched += tree
+            yield link_batch(found)
+        yield link_batch(joined(sets, roots, searched, percent) if len(sets) > 1 else [])
 
     return links
 
@@ -279,14 +269,7 @@ def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     chosen = blocks(filled.withColumn("block", F.lit(0))).join(nodes, "node").select("node", "block", "key")
     texts = settled(staged(chosen.join(keyed.select("key", "text"), "key").select("node", "block", "text"), "candidates"), n, percent)
 
-    # A node of a large block goes to each pair of parts that its own part is in.
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("node"), parts).cast("int")
-    spread = texts.select("node", "text", "block", mine.alias("mine"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    pairs = spread.select("node", "text", F.xxhash64("block", F.least("mine", "part"), F.greatest("mine", "part")).alias("block"))
-    links = pairs.repartition("block").sortWithinPartitions("block").mapInArrow(block_links(n, percent), "a bigint, b bigint")
-
-    linked = staged(components(links).join(nodes, "node").select("node", "root", "first"), "linked")
+    linked = staged(link_blocks(texts, BLOCK, search_trees(n, percent)).join(nodes, "node").select("node", "root", "first"), "linked")
     least = linked.groupBy("root").agg(F.min("first").alias("keeper"))
     merged = linked.join(least, "root").select("node", "keeper")
     groups = nodes.select("node", "first").join(merged, "node", "left").select("node", F.coalesce("keeper", "first").alias("keeper"))
