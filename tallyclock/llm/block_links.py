@@ -20,6 +20,8 @@ from tallyclock.llm.staging import staged
 
 # Expected number of pivots of a large block.
 PIVOTS = 32
+# Times that a row may be sent for comparison with what is still apart; beyond that it pays to cut the block again.
+MOST_SENT = 16
 LINKS = "a bigint, b bigint"
 
 
@@ -36,23 +38,30 @@ class Groups:
             name = up
         return name
 
-    def join(self, one: int, other: int) -> bool:
-        """Whether the two were apart."""
+    def join(self, one: int, other: int) -> None:
         one, other = self.find(one), self.find(other)
-        self.above[max(one, other)] = min(one, other)
-        return one != other
+        if one != other:
+            self.above[max(one, other)] = min(one, other)
+
+    def links(self) -> list[tuple[int, int]]:
+        """Each name with the least of its group."""
+        return [(name, self.find(name)) for name in list(self.above)]
 
 
 def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def link_blocks(members: DataFrame, most: int, search: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+def link_blocks(
+    members: DataFrame, most: int, search: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    cut: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """(node, root) for all nodes of ``members`` (node, block, size, ...) that have links; the root is the least node reached.
 
     ``search`` is a ``mapInArrow`` function that gets the rows of a ``part`` one
     after the other, those to be ``searched`` first, and returns links (a, b)
-    of similar nodes with different ``root``.
+    of similar nodes with different ``root``.  Blocks of which too many nodes are
+    still apart have met by chance; ``cut`` turns their rows into smaller ones.
     """
     carried = [c for c in members.columns if c not in ("node", "block", "size")]
 
@@ -82,12 +91,17 @@ def link_blocks(members: DataFrame, most: int, search: Callable[[Iterator[pa.Rec
     apart = staged(large.join(leading, "block"), "apart")
     if apart.isEmpty():
         return known
+    links = known.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    if cut:
+        loose = staged(apart.where(F.col("apart") > MOST_SENT * most).select("block").distinct(), "loose-blocks")
+        if not loose.isEmpty():
+            smaller = link_blocks(cut(members.join(loose, "block", "left_semi")), most, search)
+            links = links.unionByName(smaller.select(F.col("node").alias("a"), F.col("root").alias("b")))
+            apart = apart.join(loose, "block", "left_anti")
     trees, asking = F.ceil(F.col("apart") / most).cast("int"), parts
     outside = apart.where("root != lead").select("*", dealt("tree", trees).alias("tree"), every(asking).alias("asks"), F.lit(True).alias("searched"))
     whole = apart.select("*", every(trees).alias("tree"), dealt("asks", asking).alias("asks"), F.lit(False).alias("searched"))
     again = outside.unionByName(whole).withColumn("part", F.xxhash64("block", "tree", "asks"))
     if carried:
         again = again.join(members.select("node", "block", *carried), ["node", "block"])
-    again = again.select("part", "node", "root", "searched", *carried)
-    links = staged(found(again), "links")
-    return components(links.unionByName(known.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    return components(found(again.select("part", "node", "root", "searched", *carried)).unionByName(links))

@@ -7,7 +7,7 @@ threshold.  N-grams are ordered by hash, everywhere alike.
    completely in one of them, even among the fullest ranges of each.  Sets with
    an equal range are candidates, and
    candidates of candidates form a block.  Similar sets share a block in any
-   order, so blocks that grew large by chance are cut again in other orders.
+   order, so large blocks that prove to be no group are cut again in other orders.
 2. Each block's sets go into a prefix tree in that order.  A search walks it once
    for all sets that begin alike, carrying the overlap so far, and leaves a
    subtree when the remaining lengths cannot reach the threshold.  Blocks over
@@ -39,7 +39,7 @@ from tallyclock.llm.words import mix, run_hashes, run_starts, slices, split_word
 from tallyclock.tables import read_table
 
 BLOCK = 512
-# A large block is a true group once cutting it again leaves more than this share of it.
+# Cutting large blocks again ends once it leaves more than this share of their sets together.
 STEADY = 0.9
 # Sizes from each of these up to the next share one number of ranges.
 SIZE_STEPS = np.unique(np.round(1.5 ** np.arange(0, 60)).astype(np.int64))
@@ -141,7 +141,7 @@ class Branch:
 
 
 def joined(sets: list[np.ndarray], roots: list[int], searched: int, percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets of different roots that connect what the first ``searched`` sets are similar to."""
+    """Each root that has a set similar to one of the first ``searched`` sets, with the least root of its group."""
     every, places = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.cumsum([0, *map(len, sets)])
     ordered = [places[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
@@ -186,14 +186,13 @@ def joined(sets: list[np.ndarray], roots: list[int], searched: int, percent: int
             branch.ends = [other for other in branch.ends if len(ordered[other]) == depth]
             branch = branch.below.setdefault(members[depth], Branch())
 
-    tree, found = Branch(), []
+    tree = Branch()
     for i in range(len(sets)):
         for other in search(i):
             groups.join(roots[i], roots[other])
-            found.append((roots[i], roots[other]))
         if i < searched:
             insert(i)
-    return found
+    return groups.links()
 
 
 def search_trees(n: int, percent: int):
@@ -239,20 +238,28 @@ def blocks(signed: DataFrame) -> DataFrame:
     return found.withColumnRenamed("root", "block")
 
 
-def settled(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Cut the large blocks of ``texts`` (node, block, text) again until only true groups are large; adds each block's ``size``."""
-    order_by, large = 0, None
-    while True:
-        sizes = staged(texts.groupBy("block").agg(F.count("*").alias("size")), "block-sizes")
-        sized = texts.join(sizes, "block")
-        left = sizes.where(F.col("size") > BLOCK).agg(F.sum("size")).first()[0] or 0
-        if not left or large and left > STEADY * large:
-            return sized
-        order_by, large = order_by + 1, left
-        again = sized.where(F.col("size") > BLOCK).select("node", "block", sign("text", n, percent, order_by).alias("s"))
-        cut = blocks(staged(again.select("node", "block", "s.own", "s.other"), "signatures"))
-        whole = sized.where(F.col("size") <= BLOCK).select("node", "block", "text")
-        texts = staged(whole.unionByName(sized.where(F.col("size") > BLOCK).drop("block", "size").join(cut, "node")), "candidates")
+def with_sizes(texts: DataFrame) -> DataFrame:
+    return texts.join(staged(texts.groupBy("block").agg(F.count("*").alias("size")), "block-sizes"), "block")
+
+
+def smaller_blocks(n: int, percent: int):
+    """A function that cuts blocks (node, block, size, text) again in other orders, until they fit in a task or hardly shrink."""
+
+    def cut(texts: DataFrame) -> DataFrame:
+        order_by, large = 0, texts.count()
+        while True:
+            order_by += 1
+            again = texts.where(F.col("size") > BLOCK).select("node", "block", sign("text", n, percent, order_by).alias("s"))
+            found = blocks(staged(again.select("node", "block", "s.own", "s.other"), "signatures"))
+            whole = texts.where(F.col("size") <= BLOCK).select("node", "block", "text")
+            parted = texts.where(F.col("size") > BLOCK).select("node", "text").join(found, "node")
+            texts = staged(with_sizes(staged(whole.unionByName(parted), "candidates")), "candidates")
+            left = texts.where(F.col("size") > BLOCK).count()
+            if not left or left > STEADY * large:
+                return texts
+            large = left
+
+    return cut
 
 
 def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -267,9 +274,9 @@ def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     filled = signed.where("n_shingles > 0")
     nodes = staged(filled.groupBy("node").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first"), F.min("key").alias("key")), "nodes")
     chosen = blocks(filled.withColumn("block", F.lit(0))).join(nodes, "node").select("node", "block", "key")
-    texts = settled(staged(chosen.join(keyed.select("key", "text"), "key").select("node", "block", "text"), "candidates"), n, percent)
-
-    linked = staged(link_blocks(texts, BLOCK, search_trees(n, percent)).join(nodes, "node").select("node", "root", "first"), "linked")
+    texts = with_sizes(staged(chosen.join(keyed.select("key", "text"), "key").select("node", "block", "text"), "candidates"))
+    found = link_blocks(texts, BLOCK, search_trees(n, percent), smaller_blocks(n, percent))
+    linked = staged(found.join(nodes, "node").select("node", "root", "first"), "linked")
     least = linked.groupBy("root").agg(F.min("first").alias("keeper"))
     merged = linked.join(least, "root").select("node", "keeper")
     groups = nodes.select("node", "first").join(merged, "node", "left").select("node", F.coalesce("keeper", "first").alias("keeper"))

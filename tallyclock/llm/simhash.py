@@ -135,22 +135,23 @@ def search_trees(radius: int):
     """A ``mapInArrow`` function that links the fingerprints of each part; see ``link_blocks``."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present = None
+        present, groups = None, Groups()
         for batch in batches:
             found = []
             rows = zip(*(batch.column(c).to_pylist() for c in ("part", "node", "root", "searched")))
             for part, members in groupby(rows, lambda row: row[0]):
                 if part != present:
+                    found += groups.links()
                     present, tree, groups, roots = part, BKTree(), Groups(), {}
                 for _, node, root, searched in members:
                     value = node & (1 << BITS) - 1
                     for other in tree.within(value, radius):
-                        if groups.join(root, roots[other]):
-                            found.append((root, roots[other]))
+                        groups.join(root, roots[other])
                     if searched:
                         tree.add(value)
                         roots[value] = root
             yield link_batch(found)
+        yield link_batch(groups.links())
 
     return links
 

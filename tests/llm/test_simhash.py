@@ -63,8 +63,10 @@ def test_buckets_hold_every_similar_pair():
             assert any(one & m % 2**64 == other & m % 2**64 for m in masks)
 
 
-def test_links_of_large_blocks_are_found_without_comparing_all_pairs(spark):
+@pytest.mark.parametrize("cut", [None, lambda rows: rows])
+def test_links_of_large_blocks_are_found_without_comparing_all_pairs(spark, monkeypatch, cut):
     """A chain whose links lie in one large block, and a dense group beside it."""
+    monkeypatch.setattr(block_links, "MOST_SENT", 1)
     chain, value = [], 0
     for bit in range(0, 60):
         value ^= 1 << bit
@@ -73,7 +75,7 @@ def test_links_of_large_blocks_are_found_without_comparing_all_pairs(spark):
     far = [(1 << 62) + (1 << 60) + (0x155555555 << 20)]
     nodes = [*chain, *dense, *far]
     members = spark.createDataFrame([(n, 5, len(nodes)) for n in nodes], "node long, block long, size long")
-    linked = {r.node: r.root for r in block_links.link_blocks(members, 16, simhash.search_trees(1)).collect()}
+    linked = {r.node: r.root for r in block_links.link_blocks(members, 16, simhash.search_trees(1), cut).collect()}
     want = plain_groups_at(nodes, 1)
     assert linked == {n: r for n, r in want.items() if list(want.values()).count(r) > 1}
 
