@@ -24,17 +24,34 @@ INSTANT_PATTERN = (
 STORAGE_SUFFIX = "000+0000"
 
 
+# Offsets that a cast does not know, and the hours of any offset.
+WIDE_OFFSET = r"([+-])(?:1[89]|2[0-3]):?([0-5]\d)\z"
+OFFSET_HOURS = r"([+-]\d{2}):?\d{2}\z"
+
+
+def shaped_instant(text: Column) -> Column:
+    """The UTC instant of text that matches :data:`INSTANT_PATTERN`, or null when it names no real time or offset.
+
+    A cast reads the text at once, but knows no offsets beyond 18 hours.  Only
+    text that it refuses is looked at again: without the offset's hours, which
+    are subtracted afterwards.
+    """
+    near = F.unix_micros(F.regexp_replace(text, WIDE_OFFSET, "$100:$2").try_cast("timestamp"))
+    hours = F.regexp_extract(text, OFFSET_HOURS, 1).try_cast("long")
+    return F.coalesce(text.try_cast("timestamp"), F.timestamp_micros(near - hours * F.lit(3_600_000_000)))
+
+
 def parse_instant(text: Column) -> Column:
     """The UTC instant written in ``text``, or null when the text is not valid.
 
     Valid text matches :data:`INSTANT_PATTERN` in full and names a real
-    calendar date and time (hour 00-23, minute and second 00-59) and a real
-    offset (at most 18 hours).  The shape check runs first because a plain cast
-    also accepts text without an offset, bare dates and spaces; the cast then
-    rejects impossible dates and times, subtracts the offset and cuts the
-    fraction to microseconds.
+    calendar date and time (hour 00-23, minute and second 00-59) and an offset of
+    at most 23:59.  The shape check runs first because a plain cast also accepts
+    text without an offset, bare dates and spaces; the cast then rejects
+    impossible dates and times, subtracts the offset and cuts the fraction to
+    microseconds.
     """
-    return F.when(text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
+    return F.when(text.rlike(INSTANT_PATTERN), shaped_instant(text))
 
 
 def format_storage_instant(ts: Column) -> Column:

@@ -28,7 +28,7 @@ checked AS (
   SELECT *, coalesce(regexp_full_match(text, '{INSTANT_PATTERN}'), false)
             AND day IS NOT NULL AND try_cast(p.h AS INT) <= 23 AND try_cast(p.mi AS INT) <= 59
             AND try_cast(p.s AS INT) <= 59 AND try_cast(p.om AS INT) <= 59
-            AND try_cast(p.oh AS INT) * 60 + try_cast(p.om AS INT) <= 18 * 60 AS ts_ok
+            AND try_cast(p.oh AS INT) <= 23 AS ts_ok
   FROM parsed
 ),
 valid AS (

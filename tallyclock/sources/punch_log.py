@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyclock.functions.instants import parse_instant
+from tallyclock.functions.instants import parse_instant, shaped_instant
 
 ENTRY_TYPES = ("in", "out")
 
@@ -35,7 +35,7 @@ def valid_punch_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """
     valid = raw.filter(F.col("entry_type").isin(*ENTRY_TYPES) & parse_instant(F.col("timestamp")).isNotNull())
     # Text that passed the filter needs no second look at its shape.
-    return valid.select("entity_id", "seq", "entry_type", F.col("timestamp").try_cast("timestamp").alias("ts"), *extra)
+    return valid.select("entity_id", "seq", "entry_type", shaped_instant(F.col("timestamp")).alias("ts"), *extra)
 
 
 def normalize_log(raw: DataFrame) -> DataFrame:
