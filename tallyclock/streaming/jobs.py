@@ -86,7 +86,7 @@ def admit_stream(
     the static punch log through a stream-static join.  Verdicts and accepted
     punches are written per micro-batch.  Returns the verdict table.
     """
-    rows = admission.fold_input(_stream(spark, source_dir, REQUEST_SCHEMA, files_per_batch), None).drop("seed_type")
+    rows = admission.fold_requests(_stream(spark, source_dir, REQUEST_SCHEMA, files_per_batch))
     rows = rows.join(seeds, "entity_id", "left")
     folded = rows.groupBy("entity_id").applyInPandasWithState(
         _admit_group, admission.FOLD_SCHEMA, ADMISSION_STATE, "append", GroupStateTimeout.NoTimeout
