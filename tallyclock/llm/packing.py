@@ -16,19 +16,19 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyclock.llm.words import slices
 from tallyclock.tables import read_table
 
 ROW_LENGTH = 2048
 # Tokens that a task gathers before it packs them.
-CHUNK_TOKENS = 4 << 20
+CHUNK_TOKENS = 1 << 20
 # The pattern that splits texts for the public byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Ids of the vocabulary stop below this one, which pads rows.
@@ -103,10 +103,12 @@ def packed(docs: pa.Array, ids: pa.ListArray, length: int, pad: int) -> pa.Recor
     row_first = np.concatenate([[0], np.cumsum(per_row)])
     filled = np.concatenate([[0], ends])[row_first]
     begin = ends - part_size - filled[:-1][row_of]
-    position = np.arange(int(part_size.sum())) - np.repeat(ends - part_size, part_size)
-    target = np.repeat(row_of * length + begin, part_size) + position
+    total = int(part_size.sum())
+    small = np.int32 if max(total, len(rows) * length, len(tokens)) < 1 << 31 else np.int64
+    position = np.arange(total, dtype=small) - np.repeat((ends - part_size).astype(small), part_size)
+    target = np.repeat((row_of * length + begin).astype(small), part_size) + position
     matrix = np.full(len(rows) * length, pad, "<i4")
-    matrix[target] = tokens[np.repeat(first[doc] + offset, part_size) + position]
+    matrix[target] = tokens[np.repeat((first[doc] + offset).astype(small), part_size) + position]
     places = np.zeros(len(rows) * length, "<i4")
     places[target] = position
     lengths = np.insert(begin + part_size, row_first[:-1], 0)
@@ -124,31 +126,43 @@ def packed(docs: pa.Array, ids: pa.ListArray, length: int, pad: int) -> pa.Recor
     )
 
 
-def pack(tokens: DataFrame, length: int = ROW_LENGTH, pad: int = PAD_ID) -> DataFrame:
-    """Pack ``tokens`` (doc_id, ids) into rows of ``length`` ids."""
+ROWS = "ids binary, positions binary, cumulative_lengths array<int>, doc_ids array<{key}>, offsets array<bigint>"
+
+
+def row_packer(length: int, pad: int, ids_of: Callable[[pa.RecordBatch], Iterator[tuple[pa.Array, pa.ListArray]]]):
+    """A ``mapInArrow`` function that packs what ``ids_of`` makes of each batch: documents with their ids, a part at a time."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
-            total = len(batch.column("ids").flatten())
-            if held and count + total > CHUNK_TOKENS:
-                whole = pa.Table.from_batches(held).combine_chunks()
-                yield packed(whole["doc_id"].combine_chunks(), whole["ids"].combine_chunks(), length, pad)
-                held, count = [], 0
-            held.append(batch)
-            count += total
+            for docs, ids in ids_of(batch):
+                held.append((docs, ids))
+                count += len(ids.flatten())
+                if count >= CHUNK_TOKENS:
+                    yield packed(*map(pa.concat_arrays, zip(*held)), length, pad)
+                    held, count = [], 0
         if held:
-            whole = pa.Table.from_batches(held).combine_chunks()
-            yield packed(whole["doc_id"].combine_chunks(), whole["ids"].combine_chunks(), length, pad)
+            yield packed(*map(pa.concat_arrays, zip(*held)), length, pad)
+
+    return rows
+
+
+def pack(tokens: DataFrame, length: int = ROW_LENGTH, pad: int = PAD_ID) -> DataFrame:
+    """Pack ``tokens`` (doc_id, ids) into rows of ``length`` ids."""
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        docs, ids = batch.columns
+        chunk = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK_TOKENS
+        edges = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(ids)]
+        for a, b in zip(edges, edges[1:]):
+            yield docs.slice(a, b - a), ids.slice(a, b - a)
 
     key = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(
-        rows, f"ids binary, positions binary, cumulative_lengths array<int>, doc_ids array<{key}>, offsets array<bigint>"
-    )
+    return tokens.select("doc_id", "ids").mapInArrow(row_packer(length, pad, parts), ROWS.format(key=key))
 
 
-def byte_pair_ids(text: Column, ranks: str | None = None) -> Column:
-    """Ids of ``text`` in the byte-level vocabulary file ``ranks``; null for a null text."""
+def byte_pair_encoder(ranks: str | None = None) -> Callable[[pa.Array], pa.ListArray]:
+    """Turns texts into ids of the byte-level vocabulary file ``ranks``; null for a null text."""
     import tiktoken
 
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -156,18 +170,29 @@ def byte_pair_ids(text: Column, ranks: str | None = None) -> Column:
         known = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
     vocabulary = tiktoken.Encoding("byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={})
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(texts: pa.Array) -> pa.ListArray:
         found = [np.zeros(0, np.int32) if t is None else vocabulary.encode_to_numpy(t, disallowed_special=()) for t in texts.to_pylist()]
         starts = np.concatenate([[0], np.cumsum([len(f) for f in found])])
         missing = np.append(texts.is_null().to_numpy(zero_copy_only=False), False)
         values = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32(), mask=missing), pa.array(values))
 
-    return encoded(text)
+    return encoded
+
+
+def pack_texts(docs: DataFrame, length: int = ROW_LENGTH, pad: int = PAD_ID, ranks: str | None = None) -> DataFrame:
+    """Encode ``docs`` (doc_id, text) and pack the ids in one pass, a slice of text at a time."""
+    encode = byte_pair_encoder(ranks)
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        keys, texts = batch.columns
+        for a, b in slices(texts):
+            yield keys.slice(a, b - a), encode(texts.slice(a, b - a))
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(row_packer(length, pad, parts), ROWS.format(key=key))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed rows of token ids."""
-    docs = read_table(spark, root, "documents")
-    return pack(docs.select("doc_id", byte_pair_ids(docs.text).alias("ids")))
+    return pack_texts(read_table(spark, root, "documents"))

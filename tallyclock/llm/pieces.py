@@ -51,6 +51,7 @@ class Matches:
 class Pieces:
     """Pieces sorted by hash, apart for each length; ``size`` is the number of ids.
 
+    ``scores`` are the logarithms of the pieces' shares, which add up to one.
     ``surfaces`` has the bytes that each id stands for, ``bytes_at`` the id of
     each single byte, which spells characters outside the vocabulary.
     """
@@ -75,7 +76,7 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         by_length: dict[int, list[tuple[np.uint64, int]]] = {}
         surfaces, bytes_at = [], np.zeros(256, np.int32)
-        scores = np.zeros(model.vocab_size())
+        shares = np.zeros(model.vocab_size())
         for i in range(model.vocab_size()):
             text = model.id_to_piece(i)
             if model.is_byte(i):
@@ -88,7 +89,8 @@ class Pieces:
                 by_length.setdefault(len(codes), []).append((hash_codes(codes), i))
                 surfaces.append(text.replace(chr(SPACE), " ").encode())
                 # The model ranks its pieces from common to rare; a rank's share falls as its inverse.
-                scores[i] = -np.log(2.0 - model.get_score(i))
+                shares[i] = 1 / (2.0 - model.get_score(i))
+        scores = np.log(shares / shares.sum(), out=np.zeros(len(shares)), where=shares > 0)
         ordered = {n: sorted(found) for n, found in sorted(by_length.items())}
         return cls(
             model.vocab_size(),
