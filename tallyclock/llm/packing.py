@@ -29,6 +29,8 @@ from tallyclock.tables import read_table
 ROW_LENGTH = 2048
 # Tokens that a task gathers before it packs them.
 CHUNK_TOKENS = 1 << 20
+# Text encoded at once; a byte may well become half a token.
+SLICE_BYTES = 1 << 20
 # The pattern that splits texts for the public byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Ids of the vocabulary stop below this one, which pads rows.
@@ -186,7 +188,7 @@ def pack_texts(docs: DataFrame, length: int = ROW_LENGTH, pad: int = PAD_ID, ran
 
     def parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         keys, texts = batch.columns
-        for a, b in slices(texts):
+        for a, b in slices(texts, SLICE_BYTES):
             yield keys.slice(a, b - a), encode(texts.slice(a, b - a))
 
     key = docs.schema["doc_id"].dataType.simpleString()
