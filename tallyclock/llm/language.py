@@ -3,8 +3,8 @@
 Training counts, for each language, how often each piece of a fixed public
 vocabulary occurs in the labelled texts.  A word's probability in a language is
 the sum over all its cuts of the product of the piece probabilities, found with
-a forward pass; a text's is the product over its words.  Words longer than
-``LONGEST`` characters are scored in stretches of that length.
+a forward pass; a text's is the product over its words.  A word may have any length: the forward
+values are rescaled on the way, so text without spaces is summed over all its cuts too.
 
 Text without a letter, null text, and every text if there was nothing to learn
 from get ``und`` with score 0.  The score is the share of the best language among all.
@@ -25,7 +25,8 @@ from tallyclock.llm.words import Words, slices
 from tallyclock.tables import read_table
 
 UNKNOWN_LANGUAGE = "und"
-LONGEST = 40
+# Characters after which the forward values are rescaled, before they can reach zero.
+RESCALED_EVERY = 16
 # Text scored at once: the more, the more often a distinct word is met again.
 WIDE = 24 << 20
 # Added to every count, so that a piece unseen in one language does not rule it out.
@@ -35,10 +36,9 @@ OUTSIDE = 1e-7
 
 
 def letter_words(texts: pa.Array) -> Words:
-    """Lower-case words without digits and signs, in stretches of at most ``LONGEST`` letters."""
+    """Lower-case words without digits and signs."""
     letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+", " ")
-    stretches = pc.replace_substring_regex(letters, rf"([^ ]{{{LONGEST}}})", r"\1 ")
-    lists = pc.ascii_split_whitespace(stretches)
+    lists = pc.ascii_split_whitespace(letters)
     flat = lists.flatten()
     filled = pc.greater(pc.binary_length(flat), 0)
     before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False), dtype=np.int64)])
@@ -95,16 +95,21 @@ def word_scores(pieces: Pieces, chances: np.ndarray, words: pa.Array) -> np.ndar
     for group, codes in length_groups(words):
         length, count = codes.shape
         found = pieces.matches(codes)
-        forward = np.zeros((length + 1, count, chances.shape[1]))
-        forward[0] = 1
+        # Only as many earlier values are kept as the longest piece reaches back.
+        kept = max(found, default=1) + 1
+        forward = np.ones((kept, count, chances.shape[1]))
         for end in range(1, length + 1):
-            forward[end] = forward[end - 1] * OUTSIDE
+            here = forward[(end - 1) % kept] * OUTSIDE
             for n in found:
                 if n > end:
                     break
                 at, ids = found[n].at(end - n)
-                forward[end, at] += forward[end - n, at] * chances[ids]
-        out[group] = np.log(forward[length])
+                here[at] += forward[(end - n) % kept, at] * chances[ids]
+            if end % RESCALED_EVERY == 0 or end == length:
+                out[group] += np.log(here)
+                forward /= here
+                here = np.ones_like(here)
+            forward[end % kept] = here
     return out
 
 
@@ -119,7 +124,7 @@ def predict(spark: SparkSession, text: Column, pieces: Pieces, langs: list[str],
         total = np.stack([np.bincount(owner, by_word[words.codes, k], len(texts)) for k in range(len(langs))], axis=1)
         top = total.argmax(axis=1)
         score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-        none = np.diff(words.starts) == 0
+        none = ~pc.match_substring_regex(pc.fill_null(texts, ""), r"\p{L}").to_numpy(zero_copy_only=False)
         names = np.array([*langs, UNKNOWN_LANGUAGE], object)[np.where(none, len(langs), top)]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(none, 0.0, score))], ["lang", "score"])
 
