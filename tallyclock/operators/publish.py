@@ -97,8 +97,3 @@ def timesheet_documents(weekly: DataFrame, report_date: Column, n: int | None, e
         total_text.alias("total_text"),
         document.alias("document"),
     )
-
-
-def write_documents(docs: DataFrame, path: str) -> None:
-    """Write each entity's document as its own text file under ``path/entity_id=<id>/``."""
-    docs.select("entity_id", "document").write.mode("overwrite").partitionBy("entity_id").text(path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyclock.plans import reports
 from tallyclock.session import use_utc
@@ -34,20 +33,3 @@ def log_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 def merge_legacy_logs(spark: SparkSession, root: str) -> DataFrame:
     """Compacted punch log with legacy punches merged in, without duplicates."""
     return log_files.merge_legacy(reports.dedupe_log(spark, root), ingest_log_files(spark, root))
-
-
-def write_ingested(spark: SparkSession, root: str, punches_path: str, quarantine_path: str) -> None:
-    """Write typed punches and quarantined bad lines; rerunning rewrites the same tables."""
-    parsed = parsed_lines(spark, root)
-    log_files.ingest_log_files(parsed).write.mode("overwrite").parquet(punches_path)
-    log_files.validate_log_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
-
-
-def merge_into(spark: SparkSession, table_path: str, source: DataFrame, out_path: str) -> None:
-    """Merge legacy punches into a stored punch table, writing the merged table to ``out_path``.
-
-    Keys already present keep their row; merging the same source again adds nothing.
-    """
-    target = spark.read.parquet(table_path)
-    merged = log_files.merge_legacy(target, source)
-    merged.write.mode("overwrite").parquet(out_path)

@@ -1,6 +1,6 @@
-"""Learned views of each person's pattern: weekly-hours forecasts and unusual shifts.
+"""Learned views of each person's pattern: weekly-hours forecasts, unusual shifts and forgotten clock-outs.
 
-Both are per-entity statistics computed with mergeable aggregates (sums,
+All are per-entity statistics computed with mergeable aggregates (sums,
 counts, approximate percentiles), so a very busy entity is summarised across
 many tasks instead of being gathered in one.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyclock.functions.instants import instant
 from tallyclock.functions.zones import local_wall
 from tallyclock.plans import inputs, reports
 from tallyclock.plans.inputs import DEFAULT_AS_OF
@@ -108,3 +109,30 @@ def unusual_shift_detection(
         "scored",
     )
     return judged.filter(~F.col("scored") | F.col("unusual_length") | F.col("unusual_start"))
+
+
+def suggest_clock_outs(
+    spark: SparkSession, root: str, cutoff: str = "2024-11-01T00:00:00Z", limit_hours: float = 16, min_shifts: int = 5
+) -> DataFrame:
+    """Every clock-in from ``cutoff`` on with the time at which the person probably left.
+
+    ``missing`` tells that no clock-out follows directly within ``limit_hours``.
+    The usual length of a shift is learned from the completed ones before
+    ``cutoff``: the person's median, or that of all people for those with fewer than
+    ``min_shifts``.  A missing clock-out is placed no later than the next punch.
+    """
+    limit_us = int(round(limit_hours * 3_600_000_000))
+    since = instant(cutoff)
+    lasts_us = F.unix_micros("next_ts") - F.unix_micros("ts")
+    completed = F.coalesce((F.col("next_type") == "out") & (lasts_us <= limit_us), F.lit(False))
+    ins = inputs.linked(spark, root).filter("entry_type = 'in'").select("entity_id", "seq", "ts", "next_ts", completed.alias("completed"), lasts_us.alias("lasts_us"))
+    past = ins.filter(F.col("completed") & (F.col("next_ts") < since))
+    median = F.percentile_approx("lasts_us", 0.5, 10_000)
+    own = past.groupBy("entity_id").agg(median.alias("own_us"), F.count("*").alias("n")).filter(F.col("n") >= min_shifts)
+    everyone = past.agg(F.coalesce(median, F.lit(0)).alias("all_us")).scalar()
+    known = roster.join_per_entity(ins.filter(F.col("ts") >= since), own.drop("n"))
+    usual = F.timestamp_micros(F.unix_micros("ts") + F.coalesce(F.col("own_us"), everyone))
+    return known.select(
+        "entity_id", "seq", "ts", (~F.col("completed")).alias("missing"),
+        F.when(F.col("completed"), usual).otherwise(F.least(usual, "next_ts")).alias("suggested_out"),
+    )

@@ -51,11 +51,6 @@ def shift_table(spark: SparkSession, root: str) -> DataFrame:
     return inputs.shifts(spark, root)
 
 
-def write_shift_table(spark: SparkSession, root: str, path: str) -> None:
-    """Materialize the shift table as Parquet at ``path``."""
-    shift_table(spark, root).write.mode("overwrite").parquet(path)
-
-
 def localize_punches(spark: SparkSession, root: str, tz: str | None = None) -> DataFrame:
     """Valid punches in each entity's zone: local wall time, date, week and UTC offset."""
     valid = punch_log.normalize_log(inputs.raw_log(spark, root)).drop("source")
@@ -122,13 +117,6 @@ def daily_totals(spark: SparkSession, root: str, tz: str | None = None) -> DataF
     return totals.daily_totals(inputs.local_shifts(spark, root, tz))
 
 
-def write_daily_totals(df: DataFrame, path: str) -> None:
-    """Store daily totals partitioned by the month of ``work_date``."""
-    df.withColumn("month", F.trunc("work_date", "month")).write.mode("overwrite").partitionBy(
-        "month"
-    ).parquet(path)
-
-
 def grand_total(
     spark: SparkSession,
     root: str,

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyclock.functions.durations import idiv
-from tallyclock.functions.zones import local_date, local_wall
+from tallyclock.functions.zones import DEFAULT_ZONE, local_date, local_midnight, local_wall
+from tallyclock.operators.quantiles import exact_quantiles
 from tallyclock.plans import inputs, reports
 from tallyclock.plans.inputs import DEFAULT_AS_OF
 from tallyclock.sources import roster
 from tallyclock.tables import read_table
 
 QUANTILES = (0.5, 0.9, 0.99)
+MINUTE_US = 60_000_000
 HALF_HOUR_US = 1_800_000_000
 TOP_BUCKET = 48
 
@@ -159,15 +161,12 @@ def _site_shifts(spark: SparkSession, root: str) -> DataFrame:
 def shift_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact median, 90th and 99th percentile shift length per site and month.
 
-    Each value is the smallest duration with at least p·n durations at or
-    below it: a percentile_disc over each (site, month) group.
+    Each value is the smallest duration with at least that share of the shifts
+    at or below it.
     """
-    s = _site_shifts(spark, root)
-    aggs = [
-        F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY duration_us)").cast("long").alias(name)
-        for p, name in zip(QUANTILES, ("p50_us", "p90_us", "p99_us"))
-    ]
-    return s.groupBy("site_code", "month").agg(F.count(F.lit(1)).alias("n_shifts"), *aggs)
+    percents = {"p50_us": 50, "p90_us": 90, "p99_us": 99}
+    found = exact_quantiles(_site_shifts(spark, root), ["site_code", "month"], "duration_us", percents, MINUTE_US)
+    return found.select("site_code", "month", F.col("n").alias("n_shifts"), *percents)
 
 
 def approx_shift_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -213,3 +212,29 @@ def shift_start_profile(spark: SparkSession, root: str) -> DataFrame:
     return local.groupBy("site_code", weekday.alias("weekday"), F.hour(wall).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("duration_us"), F.lit(0)).cast("long").alias("total_us")
     )
+
+
+def split_by_day(intervals: DataFrame) -> DataFrame:
+    """Cuts intervals (start_ts, end_ts) at the midnights of their zone ``tz``: one row per ``day`` touched, with its ``day_us``.
+
+    The parts of an interval add up to its elapsed time, also on days that a
+    clock change makes shorter or longer.
+    """
+    tz = F.col("tz")
+    days = F.sequence(local_date(F.col("start_ts"), tz), local_date(F.col("end_ts"), tz))
+    by_day = intervals.withColumn("day", F.explode(days))
+    since = F.greatest("start_ts", local_midnight(F.col("day"), tz))
+    until = F.least("end_ts", local_midnight(F.date_add("day", 1), tz))
+    return by_day.withColumn("day_us", F.unix_micros(until) - F.unix_micros(since))
+
+
+def shift_overlaps_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Clocked-in time per site and day of the site's own zone; people at work at the same time each count in full.
+
+    Unlike in the reports, a shift past midnight counts on every day it touches.
+    """
+    zones = read_table(spark, root, "sites").select("site_code", F.col("tz").alias("site_tz"))
+    shifts = _with_site(spark, root, inputs.shifts(spark, root).filter(F.col("duration_us") > 0))
+    zoned = shifts.join(F.broadcast(zones), "site_code", "left").withColumn("tz", F.coalesce("site_tz", F.lit(DEFAULT_ZONE)))
+    total = split_by_day(zoned).groupBy("site_code", "day").agg(F.sum("day_us").alias("total_us")).filter("total_us > 0")
+    return total.withColumn("person_hours", F.col("total_us") / F.lit(3.6e9))

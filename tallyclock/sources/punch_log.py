@@ -70,11 +70,6 @@ def validate_punch_log(raw: DataFrame, strict: bool = False) -> DataFrame:
     return bad
 
 
-def quarantine(bad: DataFrame, path: str) -> None:
-    """Write malformed rows, with their reason, where they can be inspected and replayed."""
-    bad.write.mode("overwrite").parquet(path)
-
-
 def dedupe_log(valid: DataFrame) -> DataFrame:
     """One row per distinct ``(entity_id, ts, entry_type)``, keeping the smallest seq and its source.
 
@@ -88,8 +83,3 @@ def dedupe_log(valid: DataFrame) -> DataFrame:
     return kept.select(
         "entity_id", F.col("first.seq").alias("seq"), "entry_type", "ts", F.col("first.source").alias("source")
     )
-
-
-def write_replacing(df: DataFrame, path: str) -> None:
-    """Write a compacted log to ``path``, replacing what was there in one overwrite."""
-    df.write.mode("overwrite").parquet(path)
