@@ -32,6 +32,13 @@ def read_current(spark: SparkSession, table_dir: str, keys: list[str], schema: s
     return out.filter(~F.col("deleted")).drop("deleted")
 
 
+def read_first(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """The earliest row per key across batches."""
+    rows = read_all(spark, table_dir)
+    columns = [c for c in rows.columns if c != "batch_id"]
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), "batch_id").alias("_v")).select("_v.*")
+
+
 def has_batches(spark: SparkSession, table_dir: str) -> bool:
     try:
         spark.read.parquet(f"{table_dir}/batch_id=*").limit(1).collect()

@@ -35,8 +35,12 @@ LOG_LINES_SCHEMA = "file_name string, line_no long, line string, received_at tim
 ADMISSION_STATE = "last_type string, last_us long, last_seq long"
 
 
-def _stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def _stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """New files of ``source_dir``, ``files_per_batch`` at a time or, with None, all that have arrived."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _run(writer, checkpoint_dir: str) -> None:
@@ -45,7 +49,10 @@ def _run(writer, checkpoint_dir: str) -> None:
 
 
 def _admit_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One entity's requests of one micro-batch, judged in seq order against the carried state."""
+    """One entity's requests of one micro-batch, judged in seq order against the carried state.
+
+    A request that arrives after one with a higher seq was judged is refused as out of order.
+    """
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
     if state.exists:
         last_type, last_us, last_seq = state.get
@@ -54,17 +61,22 @@ def _admit_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         last_type = None if pd.isna(first["seed_type"]) else first["seed_type"]
         last_us = None if pd.isna(first["seed_us"]) else int(first["seed_us"])
         last_seq = None
+    judged_up_to, previous = last_seq, None
     keep, types, reasons = [], [], []
     for row in pdf.itertuples(index=False):
-        if last_seq is not None and row.seq <= last_seq:
+        if row.seq in (previous, judged_up_to):
             keep.append(False)
             types.append(None)
             reasons.append(None)
             continue
-        last_seq = int(row.seq)
+        previous = int(row.seq)
         ts_us = None if pd.isna(row.ts_us) else int(row.ts_us)
         pre = None if pd.isna(row.pre_reason) else row.pre_reason
         action = None if pd.isna(row.action) else row.action
+        if judged_up_to is not None and row.seq < judged_up_to:
+            pre = pre or "out_of_order"
+        else:
+            last_seq = previous
         t, r, last_type, last_us = judge(last_type, last_us, action, ts_us, pre)
         keep.append(True)
         types.append(t)
@@ -78,13 +90,14 @@ def _admit_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def admit_stream(
-    spark: SparkSession, source_dir: str, seeds: DataFrame, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, seeds: DataFrame, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Admission over a request stream with per-entity state (last type, time, seq).
 
-    Each entity's requests must arrive in seq order.  The seed state comes from
-    the static punch log through a stream-static join.  Verdicts and accepted
-    punches are written per micro-batch.  Returns the verdict table.
+    Each entity's requests should arrive in seq order; late ones are refused as
+    out of order.  The seed state comes from the static punch log through a
+    stream-static join.  Verdicts and accepted punches are written per
+    micro-batch.  Returns the verdict table, with the first verdict on each request.
     """
     rows = admission.fold_requests(_stream(spark, source_dir, REQUEST_SCHEMA, files_per_batch))
     rows = rows.join(seeds, "entity_id", "left")
@@ -101,15 +114,21 @@ def admit_stream(
         )
 
     _run(verdicts.writeStream.foreachBatch(sink), checkpoint_dir)
-    return changelog.read_all(spark, f"{out_dir}/verdicts").drop("batch_id")
+    return changelog.read_first(spark, f"{out_dir}/verdicts", ["entity_id", "seq"])
 
 
 def status_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1,
+    repeat_window: str = "2 days",
 ) -> DataFrame:
-    """Live state per entity from a punch-log stream: last punch by (ts, seq) and distinct punch count."""
+    """Live state per entity from a punch-log stream: last punch by (ts, seq) and distinct punch count.
+
+    Rows must arrive within ``repeat_window`` of the order in which they were
+    loaded.  Copies share their load time, so a punch is remembered only that long.
+    """
     raw = _stream(spark, source_dir, PUNCH_LOG_SCHEMA, files_per_batch)
-    valid = punch_log.valid_punch_rows(raw).dropDuplicates(["entity_id", "seq"])
+    valid = punch_log.valid_punch_rows(raw, ("loaded_at",)).withWatermark("loaded_at", repeat_window)
+    valid = valid.dropDuplicatesWithinWatermark(["entity_id", "seq"])
     agg = valid.groupBy("entity_id").agg(
         F.max(F.struct("ts", "seq", "entry_type")).alias("last"), F.count(F.lit(1)).alias("n_punches")
     )
@@ -132,7 +151,7 @@ DAILY_SCHEMA = "entity_id long, work_date date, total_us long, n_shifts long, av
 
 
 def daily_totals_stream(
-    spark: SparkSession, source_dir: str, zones: DataFrame, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, zones: DataFrame, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Daily totals kept current from a punch-log stream; late punches correct the days they touch.
 
@@ -175,7 +194,7 @@ ALERT_SCHEMA = "entity_id long, seq long, ts timestamp, alert_at timestamp, next
 
 def long_shift_alerts_stream(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, limit_hours: float = 16,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Alerts for clock-ins with no next punch within ``limit_hours``, retracted when a late punch fills the gap.
 
@@ -240,7 +259,7 @@ def long_shift_alerts_stream(
 
 
 def ingest_log_lines_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Validate and ingest legacy files as they arrive (each file whole in one micro-batch).
 
