@@ -37,8 +37,6 @@ PATTERNS = {
     ),
 }
 KINDS = ("email", "ip", "card", "phone")
-# Characters before and after a token in which its neighbour words are sought.
-CONTEXT = 64
 ROUNDS = 3
 # Instances that a pattern is assumed to have beyond those seen, none of them personal.
 PRIOR = 2.0
@@ -64,8 +62,20 @@ def valid_matches(kind: str) -> Column:
     return F.filter(kind, lambda m: valid(kind, m["found"]))
 
 
-def last_word(text: Column) -> Column:
-    return F.lower(F.element_at(F.split(F.regexp_replace(text, r"[\x20\x09-\x0D]+$", ""), r"[\x20\x09-\x0D]+"), -1))
+def first_word(text: Column) -> Column:
+    return F.regexp_extract(text, r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]++)", 1)
+
+
+def neighbours(token: Column, i: Column) -> Column:
+    """The words before and after a token, marked ``<`` and ``>``.
+
+    They are sought between the tokens next to it, however far away these are, so a
+    whole text is read a fixed number of times.
+    """
+    before = F.concat(F.coalesce(F.get("token", i - 1)["found"], F.lit("")), token["before"])
+    following = F.get("token", i + 1)
+    after = F.coalesce(F.concat(following["before"], following["found"]), F.substring(F.col("text"), token["end"] + 1, F.length("text")))
+    return F.array(F.concat(F.lit("<"), F.lower(F.reverse(first_word(F.reverse(before))))), F.concat(F.lit(">"), F.lower(first_word(after))))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -78,10 +88,7 @@ def scan(docs: DataFrame) -> DataFrame:
         "token",
         lambda m, i: F.struct(
             m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("instance"),
-            F.array(
-                F.concat(F.lit("<"), last_word(F.right(F.concat(F.coalesce(F.get("token", i - 1)["found"], F.lit("")), m["before"]), F.lit(CONTEXT)))),
-                F.concat(F.lit(">"), F.lower(F.regexp_extract(F.substring(F.col("text"), m["end"] + 1, F.lit(CONTEXT)), r"^[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)", 1))),
-            ).alias("patterns"),
+            neighbours(m, i).alias("patterns"),
             overlapping(m["start"], m["end"], F.col("known")).alias("seed"),
         ),
     )
