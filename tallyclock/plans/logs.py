@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyclock.plans import reports
+from tallyclock.plans import inputs
 from tallyclock.session import new_output_dir, use_utc
 from tallyclock.sources import csv_logs, synthetic
 from tallyclock.tables import read_table
@@ -13,8 +13,7 @@ from tallyclock.tables import read_table
 def append_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write every valid punch to per-entity CSV logs, then read the logs back in file order."""
     out_dir = out_dir or new_output_dir(spark, "csv_logs")
-    valid = reports.normalize_log(spark, root).select("entity_id", "seq", "entry_type", "ts")
-    csv_logs.append_log(valid, out_dir)
+    csv_logs.append_log(inputs.valid_rows(spark, root), out_dir, drop_copies=True)
     return csv_logs.read_logs(spark, out_dir)
 
 
