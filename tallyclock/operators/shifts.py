@@ -16,14 +16,16 @@ from tallyclock.operators.sequence import CHUNK_ROWS, link_neighbours
 
 
 def linked_punches(
-    valid_rows: DataFrame, chunk_rows: int = CHUNK_ROWS, order: tuple[str, ...] = ("ts", "seq"), drop_copies: bool = True
+    valid_rows: DataFrame, chunk_rows: int = CHUNK_ROWS, order: tuple[str, ...] = ("ts", "seq"), drop_copies: bool = True,
+    written: bool = False,
 ) -> DataFrame:
     """Valid punches, copies dropped, each with its previous and next punch in ``order``.
 
     Adds ``gap_us``, ``prev_type``, ``prev_seq``, ``prev_ts``, ``next_ts``,
-    ``next_type`` and ``next_seq``; other input columns pass through.
+    ``next_type`` and ``next_seq``; other input columns pass through.  ``written``
+    says that the rows come from finished files and need not be written again.
     """
-    linked = link_neighbours(valid_rows, carry=["entry_type"], order=order, chunk_rows=chunk_rows, drop_copies=drop_copies)
+    linked = link_neighbours(valid_rows, carry=["entry_type"], order=order, chunk_rows=chunk_rows, drop_copies=drop_copies, written=written)
     return (
         linked.withColumn("gap_us", elapsed_us(F.col("ts"), F.col("prev.ts")))
         .withColumn("prev_type", F.col("prev.entry_type"))

@@ -91,6 +91,19 @@ def test_hours_from_all_sources(spark, small_root, tmp_path):
     assert versions.read_current(spark, folder, "malformed_lines").filter("reason is null").count() == 0
 
 
+def test_the_log_is_read_once_for_all_tables(spark, small_root, tmp_path, monkeypatch):
+    read, raw = spark.sparkContext.accumulator(0), inputs.raw_log(spark, small_root)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(inputs, "raw_log", lambda spark, root: raw.mapInArrow(counted, raw.schema))
+    assert payroll.weekly_hours_all_sources(spark, small_root, str(tmp_path)).count() > 0
+    assert read.value == raw.count()
+
+
 def test_a_run_that_stops_part_way_leaves_the_old_tables(spark, tmp_path):
     folder = str(tmp_path / "tables")
     assert versions.read_current(spark, folder, "a") is None
