@@ -36,11 +36,14 @@ from tallyclock.llm.block_links import Groups, link_batch, link_blocks
 from tallyclock.llm.components import components
 from tallyclock.llm.staging import staged, whole_row
 from tallyclock.llm.words import mix, run_hashes, run_starts, slices, split_words
+from tallyclock.session import settings
 from tallyclock.tables import read_table
 
 BLOCK = 512
 # Cutting large blocks again ends once it leaves more than this share of their sets together.
 STEADY = 0.9
+# Text sent to a Python worker at once; both sides hold a batch whole.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Sizes from each of these up to the next share one number of ranges.
 SIZE_STEPS = np.unique(np.round(1.5 ** np.arange(0, 60)).astype(np.int64))
 # Ranges for every hundred that are needed; with some to spare, a set can leave out its emptiest.
@@ -270,13 +273,14 @@ def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ``percent`` the least similarity.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    signed = staged(keyed.select("doc_id", "key", sign("text", n, percent).alias("s")).select("doc_id", "key", "s.*"), "signatures")
-    filled = signed.where("n_shingles > 0")
-    nodes = staged(filled.groupBy("node").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first"), F.min("key").alias("key")), "nodes")
-    chosen = blocks(filled.withColumn("block", F.lit(0))).join(nodes, "node").select("node", "block", "key")
-    texts = with_sizes(staged(chosen.join(keyed.select("key", "text"), "key").select("node", "block", "text"), "candidates"))
-    found = link_blocks(texts, BLOCK, search_trees(n, percent), smaller_blocks(n, percent))
-    linked = staged(found.join(nodes, "node").select("node", "root", "first"), "linked")
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        signed = staged(keyed.select("doc_id", "key", sign("text", n, percent).alias("s")).select("doc_id", "key", "s.*"), "signatures")
+        filled = signed.where("n_shingles > 0")
+        nodes = staged(filled.groupBy("node").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first"), F.min("key").alias("key")), "nodes")
+        chosen = blocks(filled.withColumn("block", F.lit(0))).join(nodes, "node").select("node", "block", "key")
+        texts = with_sizes(staged(chosen.join(keyed.select("key", "text"), "key").select("node", "block", "text"), "candidates"))
+        found = link_blocks(texts, BLOCK, search_trees(n, percent), smaller_blocks(n, percent))
+        linked = staged(found.join(nodes, "node").select("node", "root", "first"), "linked")
     least = linked.groupBy("root").agg(F.min("first").alias("keeper"))
     merged = linked.join(least, "root").select("node", "keeper")
     groups = nodes.select("node", "first").join(merged, "node", "left").select("node", F.coalesce("keeper", "first").alias("keeper"))
