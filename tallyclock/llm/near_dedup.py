@@ -35,15 +35,13 @@ from pyspark.sql import functions as F
 from tallyclock.llm.block_links import Groups, link_batch, link_blocks
 from tallyclock.llm.components import components
 from tallyclock.llm.staging import staged, whole_row
-from tallyclock.llm.words import mix, run_hashes, run_starts, slices, split_words
+from tallyclock.llm.words import SMALL_BATCHES, mix, run_hashes, run_starts, slices, split_words
 from tallyclock.session import settings
 from tallyclock.tables import read_table
 
 BLOCK = 512
 # Cutting large blocks again ends once it leaves more than this share of their sets together.
 STEADY = 0.9
-# Text sent to a Python worker at once; both sides hold a batch whole.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Sizes from each of these up to the next share one number of ranges.
 SIZE_STEPS = np.unique(np.round(1.5 ** np.arange(0, 60)).astype(np.int64))
 # Ranges for every hundred that are needed; with some to spare, a set can leave out its emptiest.

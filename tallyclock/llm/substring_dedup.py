@@ -29,12 +29,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyclock.llm.staging import staged
-from tallyclock.llm.words import Words, mix, run_hashes, run_starts, slices, split_words
+from tallyclock.llm.staging import kept_on_disk
+from tallyclock.llm.words import SMALL_BATCHES, Words, mix, run_hashes, run_starts, slices, split_words
+from tallyclock.session import settings
 from tallyclock.tables import read_table
 
 WINDOW = 35
 NODE = 8
+# Windows whose nodes are chosen at once; each takes 28 hashes of memory.
+CHOSEN_AT_ONCE = 1 << 14
 BASE = np.uint64(0xD6E8FEB86659FD93)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -68,8 +71,10 @@ def graph(texts: pa.Array) -> Graph:
     hashes, owner, starts = words.hashes(), words.owners(), words.starts
     windows = np.flatnonzero(run_starts(starts, WINDOW))
     grams = run_hashes(hashes, NODE)
-    smallest = sliding_window_view(grams, WINDOW - NODE + 1)[windows].argmin(axis=1) if len(windows) else windows
-    at = windows + smallest
+    at = windows.copy()
+    for part in range(0, len(windows), CHOSEN_AT_ONCE):
+        some = slice(part, part + CHOSEN_AT_ONCE)
+        at[some] += sliding_window_view(grams, WINDOW - NODE + 1)[windows[some]].argmin(axis=1)
     new = np.diff(at, prepend=-1) > 0
     nodes = at[new]
     text = owner[nodes]
@@ -150,13 +155,13 @@ def kept_words(texts: pa.Array, repeated: pa.ListArray, nonbranching: pa.ListArr
     )
 
 
-def by_slices(make, schema: str):
-    """A ``mapInArrow`` function that calls ``make`` with the columns of each slice of rows."""
+def by_slices(make, schema: str, *columns: str):
+    """A ``mapInArrow`` function that calls ``make`` with the named ``columns`` of each slice of rows."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
-                yield make(*batch.slice(a, b - a).columns)
+                yield make(*(batch.column(c).slice(a, b - a) for c in columns))
 
     return rows, schema
 
@@ -164,19 +169,20 @@ def by_slices(make, schema: str):
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``n_words``, ``n_removed`` and the ``kept`` words."""
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    edges = staged(
-        keyed.select("key", "text").mapInArrow(*by_slices(edge_rows, "key bigint, place int, node bigint, edges bigint")), "edges"
-    )
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        edges = kept_on_disk(
+            keyed.select("key", "text").mapInArrow(*by_slices(edge_rows, "key bigint, place int, node bigint, edges bigint", "key", "text"))
+        )
     nodes = edges.groupBy("node").agg(
         F.count("*").alias("times"), F.min("edges").alias("least"), F.max("edges").alias("most")
     ).where("times > 1").select("node", (F.col("least") == F.col("most")).alias("plain"))
-    places = edges.join(nodes, "node").groupBy("key").agg(
+    places = kept_on_disk(edges.join(nodes, "node").groupBy("key").agg(
         F.collect_list("place").alias("repeated"), F.collect_list(F.when(F.col("plain"), F.col("place"))).alias("nonbranching")
-    )
-    places = staged(places, "repeated-nodes")
-    opened = staged(
-        keyed.select("key", "text").join(places, "key")
-        .mapInArrow(*by_slices(open_windows, "key bigint, place int, window bigint, check bigint")), "open-windows",
+    ))
+    edges.unpersist()
+    # Joined with all columns, as in the last step: Spark then shuffles the texts once for both.
+    opened = keyed.join(places, "key").mapInArrow(
+        *by_slices(open_windows, "key bigint, place int, window bigint, check bigint", "key", "text", "repeated", "nonbranching")
     )
     equal = opened.groupBy("window", "check").agg(F.count("*").alias("times")).where("times > 1").drop("times")
     matched = opened.join(equal, ["window", "check"]).groupBy("key").agg(F.collect_list("place").alias("matched"))
